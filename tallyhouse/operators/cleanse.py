@@ -21,7 +21,7 @@ from tallyhouse.schemas import SALES_KEY, UNKNOWN, UNKNOWN_DESCRIPTION
 
 
 def _total(qty: str, price: str):
-    return round_money(F.col(qty).cast("decimal(12,0)") * F.col(price).try_cast("decimal(30,10)"))
+    return round_money(F.col(qty).cast("decimal(12,0)") * F.col(price).try_cast("decimal(20,6)"))
 
 
 def conform_online(bronze: DataFrame, use_feed_city: bool = False) -> DataFrame:
