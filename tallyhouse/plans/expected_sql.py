@@ -460,3 +460,15 @@ FACT_SALES_KEEP_UNMATCHED_SQL = _with_stale(
     cost_price ASC NULLS LAST, total_amount ASC NULLS LAST, source_channel ASC NULLS LAST, is_cancelled ASC NULLS LAST,
     city ASC NULLS LAST) = 1"""
 )
+RESUME_AFTER_OFFSETS_SQL = """WITH lines AS (
+  SELECT DISTINCT 'web' AS feed, landing_file, line_no, landed_at FROM web_feed
+  UNION SELECT DISTINCT 'pos', landing_file, line_no, landed_at FROM pos_feed
+  UNION SELECT DISTINCT 'warehouse', landing_file, line_no, landed_at FROM warehouse_feed
+  UNION SELECT DISTINCT 'shipments', landing_file, line_no, landed_at FROM shipment_feed),
+marks AS (SELECT feed, landing_file, rows_consumed FROM ingest_offsets
+  QUALIFY row_number() OVER (PARTITION BY feed, landing_file ORDER BY recorded_at DESC NULLS LAST, rows_consumed DESC NULLS LAST) = 1),
+per_file AS (SELECT feed, landing_file, max(line_no) AS rows_after FROM lines GROUP BY feed, landing_file)
+SELECT l.feed, l.landing_file, l.line_no, l.landed_at, CAST(p.rows_after AS INTEGER) AS rows_after
+FROM lines l LEFT JOIN marks m ON m.feed = l.feed AND m.landing_file = l.landing_file
+JOIN per_file p ON p.feed = l.feed AND p.landing_file = l.landing_file
+WHERE m.rows_consumed IS NULL OR l.line_no > m.rows_consumed"""

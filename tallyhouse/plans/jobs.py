@@ -418,3 +418,18 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product sets bought together on at least 1% of invoices."""
     lake = _lake(spark, data_dir)
     return N.frequent_itemsets(lake.fact_sales, lake.dim_product, 0.01)
+
+
+def resume_after_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines of all feeds not yet covered by the previous run's markers."""
+    import os
+
+    from tallyhouse.sources.feeds import lines_after_offsets
+
+    lake = _lake(spark, data_dir)
+    lines = None
+    for name in FEEDS:
+        part = lake.landing(name).select(F.lit(name).alias("feed"), "landing_file", "line_no", "landed_at")
+        lines = part if lines is None else lines.unionByName(part)
+    offsets = spark.read.parquet(os.path.join(data_dir, "ingest_offsets.parquet"))
+    return lines_after_offsets(lines, offsets)

@@ -78,3 +78,33 @@ def landing_lines(feed_df: DataFrame) -> DataFrame:
     map-side partial aggregate before the shuffle.
     """
     return feed_df.distinct()
+
+
+def latest_markers(offsets: DataFrame) -> DataFrame:
+    """The valid progress marker per (feed, landing_file): latest ``recorded_at``,
+    ties to the larger ``rows_consumed``."""
+    from tallyhouse.operators.dedup import keep_first
+
+    return keep_first(
+        offsets.select("feed", "landing_file", "rows_consumed", "recorded_at"),
+        ["feed", "landing_file"],
+        [F.col("recorded_at").desc_nulls_last(), F.col("rows_consumed").desc_nulls_last()],
+    ).select("feed", "landing_file", "rows_consumed")
+
+
+def lines_after_offsets(lines: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Landing lines not yet ingested according to the progress markers.
+
+    ``lines`` holds ``feed, landing_file, line_no, landed_at`` of every landing
+    line (copies allowed).  A line is new when its file has no marker or its
+    number exceeds the marker.  ``rows_after`` is the highest line number of
+    the file, the marker to record once the new lines are written.  Markers of
+    files that are not in the landing area are ignored.
+    """
+    distinct = lines.select("feed", "landing_file", "line_no", "landed_at").distinct()
+    per_file = distinct.groupBy("feed", "landing_file").agg(F.max("line_no").alias("rows_after"))
+    marked = distinct.join(latest_markers(offsets), on=["feed", "landing_file"], how="left")
+    fresh = marked.filter(F.col("rows_consumed").isNull() | (F.col("line_no") > F.col("rows_consumed")))
+    return fresh.join(per_file, on=["feed", "landing_file"], how="inner").select(
+        "feed", "landing_file", "line_no", "landed_at", F.col("rows_after").cast("int")
+    )
