@@ -433,3 +433,30 @@ def resume_after_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
         lines = part if lines is None else lines.unionByName(part)
     offsets = spark.read.parquet(os.path.join(data_dir, "ingest_offsets.parquet"))
     return lines_after_offsets(lines, offsets)
+
+
+# stored tables -------------------------------------------------------------
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, rows and bytes per date partition of the stored sales fact."""
+    import os
+
+    from tallyhouse.schemas import DATE_PARTS
+    from tallyhouse.session import scratch_dir
+    from tallyhouse.sources import tables as T
+
+    path = os.path.join(scratch_dir(spark, "file-inventory"), "fact_sales")
+    T.write_partitioned(_lake(spark, data_dir).fact_sales, path, DATE_PARTS, mode="overwrite")
+    return T.file_inventory(spark, path)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every layer, expose the 15 reporting views and count their rows."""
+    from tallyhouse.plans.pipeline import LakePaths, refresh_views, store_batch
+    from tallyhouse.session import scratch_dir
+    from tallyhouse.sources.tables import view_row_counts
+
+    paths = LakePaths(scratch_dir(spark, "lakehouse"))
+    store_batch(spark, data_dir, paths)
+    names = refresh_views(spark, paths)
+    return view_row_counts(spark, names)

@@ -135,3 +135,23 @@ UNKNOWN = "Unknown"
 UNKNOWN_DESCRIPTION = "UNKNOWN"
 UNKNOWN_CUSTOMER_KEY = 0
 START_OF_TIME = "1900-01-01 00:00:00"
+
+# Spark DDL of the silver tables, for empty frames when a table is not stored yet.
+SILVER_DDL = {
+    "web": (
+        "invoice_id string, product_id string, product_description string, quantity int, "
+        "order_timestamp timestamp_ntz, unit_price double, customer_id string, country string, "
+        "source_channel string, total_amount double, cost_price double, is_cancelled boolean, city string, "
+        "year int, month int, day int"
+    ),
+    "warehouse": (
+        "log_id string, warehouse_id string, product_id string, product_name string, batch_id string, "
+        "movement_type string, qty_change int, log_timestamp timestamp_ntz, supplier string, weight_kg double, "
+        "year int, month int, day int"
+    ),
+    "shipments": (
+        "invoice_id string, ship_timestamp timestamp_ntz, delivery_timestamp string, city string, country string, "
+        "year int, month int, day int"
+    ),
+}
+SILVER_DDL["pos"] = SILVER_DDL["web"]

@@ -29,12 +29,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table exists and has been written at least once."""
-    return path_exists(spark, path) and bool(
-        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        .getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        .listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
-    )
+    """Whether a stored table holds at least one data file or partition folder.
+
+    Marker files (names starting with ``_`` or ``.``) do not count, so a
+    table written from an empty result reads as absent.
+    """
+    if not path_exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
@@ -78,14 +83,22 @@ def _null_safe(keys: Sequence[str], left: str, right: str) -> Column:
     return cond
 
 
+def _partition_key(partition_cols: Sequence[str]) -> Column:
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in partition_cols]
+    return F.concat_ws("\u0001", *parts)
+
+
 def _partition_filter(values: list[tuple], partition_cols: Sequence[str]) -> Column:
-    cond = F.lit(False)
-    for vals in values:
-        c = F.lit(True)
-        for col, v in zip(partition_cols, vals):
-            c = c & (F.col(col).isNull() if v is None else (F.col(col) == F.lit(v)))
-        cond = cond | c
-    return cond
+    """Rows of the listed partitions.
+
+    One ``IN`` over a rendering of the partition columns: it references
+    partition columns only, so the scan prunes to those folders, and it stays
+    a flat hash-set test however many partitions are listed.
+    """
+    if not values:
+        return F.lit(False)
+    rendered = ["\u0001".join("\u0000" if v is None else str(v) for v in vals) for vals in values]
+    return _partition_key(partition_cols).isin(rendered)
 
 
 def source_wins(old: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,7 +116,7 @@ def upsert(
     partition_cols: Sequence[str] = DATE_PARTS,
     resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     key_fixes_partition: bool = False,
-) -> None:
+) -> bool:
     """Keyed upsert of ``source`` into the table at ``path``.
 
     ``resolve(stored_rows, source)`` returns the new content of the touched
@@ -114,26 +127,26 @@ def upsert(
     without rows is cleared.  ``key_fixes_partition`` says the partition is a
     function of the key (for example a key containing the event time), which
     skips the search for moved keys.  The table is created when absent; an
-    empty source changes nothing.
+    empty source changes nothing.  Returns whether anything was written.
     """
     resolve = resolve or (lambda old, src: source_wins(old, src, keys))
     columns = source.columns
+    touched = source.select(*partition_cols)
     if not has_data(spark, path):
+        if source.isEmpty():
+            return False
         staged = resolve(source.limit(0), source)
-        if staged.isEmpty():
-            return
         write_partitioned(staged.select(*columns), path, partition_cols, mode="overwrite")
-        return
-    if source.isEmpty():
-        return
+        return True
     target = read_table(spark, path)
-    touched = source.select(*partition_cols)
     if not key_fixes_partition:
         keys_df = source.select(*keys).distinct().alias("s")
         moved = target.select(*keys, *partition_cols).alias("t").join(keys_df, _null_safe(keys, "t", "s"), "left_semi")
         touched = touched.unionByName(moved.select(*partition_cols))
     # The set of touched partitions is bounded by the calendar, not the data.
     parts = [tuple(r) for r in touched.distinct().collect()]
+    if not parts:
+        return False
     old = target.filter(_partition_filter(parts, partition_cols)).select(*columns)
     merged = resolve(old, source).select(*columns)
     # Checkpoint before overwriting: the merge reads the partitions it replaces.
@@ -150,6 +163,7 @@ def upsert(
     emptied = [p for p in parts if p not in written]
     if emptied:
         clear_partitions(spark, path, staged.schema, partition_cols, emptied)
+    return True
 
 
 def clear_partitions(spark: SparkSession, path: str, schema, partition_cols: Sequence[str], values: list[tuple]) -> None:
