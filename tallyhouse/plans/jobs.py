@@ -67,39 +67,39 @@ def event_time_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_online_retail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed web order lines, one row per sale key."""
-    return _lake(spark, data_dir).silver_online
+    return _lake(spark, data_dir).silver_plan("web")
 
 
 def silver_pos_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed store bill lines, one row per sale key."""
-    return _lake(spark, data_dir).silver_pos
+    return _lake(spark, data_dir).silver_plan("pos")
 
 
 def silver_warehouse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned warehouse movements, latest row per log."""
-    return _lake(spark, data_dir).silver_warehouse
+    return _lake(spark, data_dir).silver_plan("warehouse")
 
 
 def silver_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned shipments, latest row per invoice."""
-    return _lake(spark, data_dir).silver_shipments
+    return _lake(spark, data_dir).silver_plan("shipments")
 
 
 # gold dimensions and facts -----------------------------------------------
 
 def gold_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension across web, store and warehouse systems."""
-    return _lake(spark, data_dir).dim_product
+    return _lake(spark, data_dir).dim_product_plan()
 
 
 def gold_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 customer dimension with the Unknown member."""
-    return _lake(spark, data_dir).dim_customer
+    return _lake(spark, data_dir).dim_customer_plan()
 
 
 def dim_customer_feed_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension tracking the web feed's city, with normalised city and country."""
-    return _lake(spark, data_dir, use_feed_city=True, normalize_city=True).dim_customer
+    return _lake(spark, data_dir, use_feed_city=True, normalize_city=True).dim_customer_plan()
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def dim_date_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact of both channels with as-of customer keys."""
-    return _lake(spark, data_dir).fact_sales
+    return _lake(spark, data_dir).fact_sales_plan()
 
 
 def gold_fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

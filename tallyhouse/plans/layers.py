@@ -1,13 +1,16 @@
 """Bronze, silver and gold built from the landing tables of one folder.
 
-:class:`Lakehouse` wires the transforms together lazily: each property is a
-DataFrame plan, nothing runs until a caller acts on it, and a table used
-twice in one plan is the same logical subtree, so Spark reuses its shuffle.
-Options select the documented variants of the business rules.
+:class:`Lakehouse` wires the transforms together.  Bronze and reports are
+lazy plans; silver tables, the dimensions and the sales fact are staged once
+as Parquet under the shared folder (``spark.checkpoint.dir``) when first
+used, as the stored pipeline keeps them, so no layer is re-derived for each
+of its uses and later joins see measured table sizes.  ``Options`` select the
+documented variants of the business rules.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -18,7 +21,7 @@ from tallyhouse.operators import cleanse as C
 from tallyhouse.operators import scd as S
 from tallyhouse.operators import star as G
 from tallyhouse.schemas import FEEDS, POS, SHIPMENTS, WAREHOUSE, WEB
-from tallyhouse.session import ensure_utc
+from tallyhouse.session import ensure_utc, scratch_dir
 from tallyhouse.sources.feeds import read_feed_table
 
 
@@ -30,6 +33,10 @@ class Options:
     normalize_city: bool = False
     unmatched: str = "drop"
     bucket_unit: str = "hour"
+    # Write silver, dimensions and the sales fact once to the shared folder and
+    # read them back, as the stored pipeline does; otherwise every use of a
+    # layer re-derives it from the landing tables inside one large plan.
+    stage_layers: bool = True
 
 
 @dataclass
@@ -47,11 +54,32 @@ class Lakehouse:
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
+        self._stage_root: str | None = None
+
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a layer once as Parquet under the shared folder and read it back.
+
+        Later plans scan the stored files with column pruning, and joins see
+        their measured size, so a small dimension is broadcast on evidence.
+        """
+        if not self.options.stage_layers:
+            return df
+        if self._stage_root is None:
+            self._stage_root = scratch_dir(self.spark, "layers")
+        path = os.path.join(self._stage_root, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # landing -------------------------------------------------------------
     def landing(self, feed: str) -> DataFrame:
         if feed not in self.feeds:
-            self.feeds[feed] = read_feed_table(self.spark, self.data_dir, FEEDS[feed])
+            df = read_feed_table(self.spark, self.data_dir, FEEDS[feed])
+            # A feed stored in fewer splits than there are cores would parse in
+            # a few tasks; spread it first.  Large feeds already have many splits.
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+            self.feeds[feed] = df
         return self.feeds[feed]
 
     # bronze --------------------------------------------------------------
@@ -65,25 +93,45 @@ class Lakehouse:
         return self.bronze_split(feed).rejects
 
     # silver --------------------------------------------------------------
+    def silver_rows(self, feed: str) -> DataFrame:
+        """Event-time-parsed lines for silver.
+
+        Copies of a landing line are verbatim, so the silver key dedup
+        collapses them anyway; skipping the line-level ``distinct`` here saves
+        a full shuffle of the raw feed.
+        """
+        return B.split_event_time(self.landing(feed), FEEDS[feed], dedup_lines=False).rows
+
+    def silver_plan(self, feed: str, use_feed_city: bool = False) -> DataFrame:
+        """The silver table of a feed as a lazy plan over the landing lines."""
+        rows = self.silver_rows(feed)
+        if feed == WEB.name:
+            return C.clean_online(rows, use_feed_city=use_feed_city)
+        if feed == POS.name:
+            return C.clean_pos(rows)
+        if feed == WAREHOUSE.name:
+            return C.clean_warehouse(rows)
+        return C.clean_shipments(rows)
+
     @cached_property
     def silver_online(self) -> DataFrame:
-        return C.clean_online(self.bronze(WEB.name))
+        return self._stage("silver_online", self.silver_plan(WEB.name))
 
     @cached_property
     def silver_online_feed_city(self) -> DataFrame:
-        return C.clean_online(self.bronze(WEB.name), use_feed_city=True)
+        return self._stage("silver_online_feed_city", self.silver_plan(WEB.name, use_feed_city=True))
 
     @cached_property
     def silver_pos(self) -> DataFrame:
-        return C.clean_pos(self.bronze(POS.name))
+        return self._stage("silver_pos", self.silver_plan(POS.name))
 
     @cached_property
     def silver_warehouse(self) -> DataFrame:
-        return C.clean_warehouse(self.bronze(WAREHOUSE.name))
+        return self._stage("silver_warehouse", self.silver_plan(WAREHOUSE.name))
 
     @cached_property
     def silver_shipments(self) -> DataFrame:
-        return C.clean_shipments(self.bronze(SHIPMENTS.name))
+        return self._stage("silver_shipments", self.silver_plan(SHIPMENTS.name))
 
     # gold ----------------------------------------------------------------
     @cached_property
@@ -91,13 +139,19 @@ class Lakehouse:
         online = self.silver_online_feed_city if self.options.use_feed_city else self.silver_online
         return S.customer_observations(online, self.silver_pos, normalize_city=self.options.normalize_city)
 
+    def dim_customer_plan(self) -> DataFrame:
+        return S.build_dim_customer(self.observations, self.options.bucket_unit)
+
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return S.build_dim_customer(self.observations, self.options.bucket_unit)
+        return self._stage("dim_customer", self.dim_customer_plan())
+
+    def dim_product_plan(self) -> DataFrame:
+        return G.build_dim_product(self.silver_online, self.silver_pos, self.silver_warehouse)
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return G.build_dim_product(self.silver_online, self.silver_pos, self.silver_warehouse)
+        return self._stage("dim_product", self.dim_product_plan())
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -113,8 +167,7 @@ class Lakehouse:
             ]
         )
 
-    @cached_property
-    def fact_sales(self) -> DataFrame:
+    def fact_sales_plan(self) -> DataFrame:
         return G.build_fact_sales(
             self.silver_online,
             self.silver_pos,
@@ -124,6 +177,10 @@ class Lakehouse:
             unmatched=self.options.unmatched,
         )
 
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return self._stage("fact_sales", self.fact_sales_plan())
+
     @cached_property
     def fact_inventory(self) -> DataFrame:
         return G.build_fact_inventory(self.silver_warehouse, self.dim_product)
