@@ -122,9 +122,7 @@ def customer_lifetime_value(fact_sales: DataFrame) -> DataFrame:
     """Mean of each customer key's exact revenue, half-up to 2 decimals."""
     per = fact_sales.groupBy("customer_key").agg(F.sum(cents(MONEY)).alias("_c"))
     mean = ratio_half_up(F.sum("_c"), F.count(F.lit(1)), decimals=2, numerator_scale=2)
-    return per.agg(F.coalesce(mean, F.lit(0.0)).alias("clv")).select(
-        F.when(F.col("clv") == 0, F.lit(0.0)).otherwise(F.col("clv")).alias("clv")
-    )
+    return per.agg(F.coalesce(mean, F.lit(0.0)).alias("clv"))
 
 
 def market_basket(fact_sales: DataFrame, dim_product: DataFrame, limit: int = 5, invoice_limit: int | None = None) -> DataFrame:

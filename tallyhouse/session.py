@@ -17,6 +17,9 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -24,28 +27,29 @@ def shared_root(spark: SparkSession) -> str:
     jobs stage tables and cut lineage there.  Only a local session without the
     setting gets a folder of its own under the system temp directory.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jsc_dir.isDefined():
-            root = jsc_dir.get()
+        current = sc._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            root = current.get()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder on shared storage before running these jobs"
             )
-        root = tempfile.mkdtemp(prefix="tallyhouse-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
+        key = id(sc)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="tallyhouse-")
+        root = _LOCAL_ROOTS[key]
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(root)
     return root
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared root for one run of one job."""
-    root = shared_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, unique folder path under the shared root for one run of one job.
+
+    Nothing is created here; Spark creates the folder on the first write.
+    """
+    return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

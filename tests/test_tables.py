@@ -97,3 +97,51 @@ def test_late_observation_splits_versions(spark):
     fact = {r.invoice_id: r.customer_key for r in T.read_table(spark, paths.gold("fact_sales")).collect()}
     assert fact["POS-3"] == dim[2][3]
     assert fact["POS-2"] == dim[1][3]
+
+
+def test_gold_stream_from_change_log(spark):
+    """Ingest streams log their silver rows; the gold stream refreshes from the log."""
+    from tallyhouse.streaming.gold import append_changes, start_gold_stream
+    from tallyhouse.streaming.ingest import run_until_done, start_ingest
+
+    paths = LakePaths(fresh_dir("lake"))
+    log = os.path.join(paths.root, "changes")
+    landing = os.path.join(paths.root, "landing", "pos")
+    ingest = IngestPaths(paths.bronze("pos"), paths.rejects("pos"), paths.silver("pos"))
+
+    def arrive(rows, name):
+        make_feed(spark, "pos", rows, landing_file=f"pos/{name}.csv").write.parquet(os.path.join(landing, name))
+        q = start_ingest(
+            spark, landing, "pos", ingest, paths.checkpoint("ingest-pos"), once=True,
+            on_silver=lambda new, _id: append_changes(new, "pos", log),
+        )
+        run_until_done(q)
+        run_until_done(start_gold_stream(spark, paths, log, paths.checkpoint("gold"), once=True))
+
+    arrive([pos("POS-1", "POS_0001", "1", "2025-01-01 10:00:00", "1.00", "7", city="A"),
+            pos("POS-3", "POS_0001", "1", "2025-01-03 10:00:00", "1.00", "7", city="A")], "first")
+    arrive([pos("POS-2", "POS_0001", "1", "2025-01-02 10:00:00", "1.00", "7", city="B")], "late")
+    cities = [r.city for r in T.read_table(spark, paths.gold("dim_customer")).orderBy("valid_from").collect() if r.customer_id == "7"]
+    assert cities == ["A", "B", "A"]
+    kpi = T.read_table(spark, paths.gold("kpi_summary")).collect()[0]
+    assert (kpi.total_orders, kpi.total_revenue) == (3, 3.0)
+
+
+def test_csv_landing_files_read_with_declared_columns(spark):
+    """Landing CSV files: declared names replace the header, every value is text,
+    line numbers count from 1 after the header, a missing folder is empty."""
+    from tallyhouse.sources.feeds import read_feed_csv
+
+    folder = fresh_dir("landing")
+    os.makedirs(os.path.join(folder, "web"))
+    header = "a,b,c,d,e,f,g,h,i,j,k,l\n"
+    with open(os.path.join(folder, "web", "batch1.csv"), "w") as fh:
+        fh.write(header)
+        fh.write("100,85123A,LAMP,6,2025-01-01 10:00:00,2.55,12345.0,Norland,Port Alder,1.00,100,2025-01-01 10:00:00\n")
+        fh.write("C100,85123A,LAMP,-6,2025-01-01 10:00:00,2.55,,Norland,Port Alder,1.00,100,2025-01-01 10:00:00\n")
+    rows = read_feed_csv(spark, os.path.join(folder, "web"), "web").orderBy("line_no").collect()
+    assert [(r.landing_file, r.line_no, r.InvoiceNo, r.CustomerID) for r in rows] == [
+        ("web/batch1.csv", 1, "100", "12345.0"),
+        ("web/batch1.csv", 2, "C100", None),
+    ]
+    assert read_feed_csv(spark, os.path.join(folder, "missing"), "web").count() == 0
