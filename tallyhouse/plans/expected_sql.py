@@ -214,8 +214,9 @@ def _half_up(num: str, den: str, decimals: int = 2, num_scale: int = 0) -> str:
 CENTS = "CAST(round(CAST(total_amount AS DECIMAL(38,10)) * 100) AS BIGINT)"
 
 
-def _with(body: str) -> str:
-    return f"WITH {LAYER_CTES.strip()}\n{body}"
+def _with(body: str, extra_ctes: str = "") -> str:
+    ctes = LAYER_CTES.strip() + (",\n" + extra_ctes.strip() if extra_ctes else "")
+    return f"WITH {ctes}\n{body}"
 
 
 MONEY = "CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE)"
@@ -472,3 +473,112 @@ SELECT l.feed, l.landing_file, l.line_no, l.landed_at, CAST(p.rows_after AS INTE
 FROM lines l LEFT JOIN marks m ON m.feed = l.feed AND m.landing_file = l.landing_file
 JOIN per_file p ON p.feed = l.feed AND p.landing_file = l.landing_file
 WHERE m.rows_consumed IS NULL OR l.line_no > m.rows_consumed"""
+
+
+def _lateness(bronze: str, feed: str, event: str) -> str:
+    return (
+        f"SELECT '{feed}' AS feed, CAST(epoch(landed_at) AS BIGINT) - CAST(epoch({event}) AS BIGINT) AS lateness "
+        f"FROM {bronze}"
+    )
+
+
+LATE_ARRIVAL_REPORT_SQL = _with(
+    """SELECT s.feed, s.lines, s.late_lines, s.max_lateness_s, p.p99 AS p99_lateness_s
+FROM (SELECT feed, count(*) AS lines, count(*) FILTER (WHERE lateness > 86400) AS late_lines,
+             max(lateness) AS max_lateness_s FROM lat GROUP BY feed) s
+JOIN (SELECT feed, min(lateness) AS p99 FROM run WHERE cum >= (total * 99 + 99) // 100 GROUP BY feed) p
+  ON p.feed = s.feed""",
+    f"""lat AS ({_lateness('bronze_web', 'web', 'InvoiceDate')}
+  UNION ALL {_lateness('bronze_pos', 'pos', 'BillDate')}
+  UNION ALL {_lateness('bronze_wh', 'warehouse', 'EventDate')}
+  UNION ALL {_lateness('bronze_ship', 'shipments', 'ship_timestamp')}),
+hist AS (SELECT feed, lateness, count(*) AS n FROM lat GROUP BY feed, lateness),
+run AS (SELECT feed, lateness, sum(n) OVER (PARTITION BY feed ORDER BY lateness) AS cum,
+               sum(n) OVER (PARTITION BY feed) AS total FROM hist)""",
+)
+
+
+def _feed_row(feed: str, table: str, rejects: str, bronze: str, silver: str) -> str:
+    return (
+        f"SELECT '{feed}' AS feed, (SELECT count(*) FROM {table}) AS landed_rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT landing_file, line_no FROM {table})) AS distinct_lines, "
+        f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT landing_file, line_no FROM {table})) AS repeated_rows, "
+        f"(SELECT count(*) FROM ({rejects})) AS time_rejects, (SELECT count(*) FROM {bronze}) AS bronze_rows, "
+        f"(SELECT count(*) FROM {silver}) AS silver_rows"
+    )
+
+
+FEED_QUALITY_REPORT_SQL = _with(
+    " UNION ALL ".join(
+        [
+            _feed_row("web", "web_feed", _rejects("web_feed", "web", "InvoiceDate"), "bronze_web", "silver_online"),
+            _feed_row("pos", "pos_feed", _rejects("pos_feed", "pos", "BillDate"), "bronze_pos", "silver_pos"),
+            _feed_row("warehouse", "warehouse_feed", _rejects("warehouse_feed", "warehouse", "EventDate"), "bronze_wh", "silver_wh"),
+            _feed_row("shipments", "shipment_feed", _rejects("shipment_feed", "shipments", "ship_timestamp"), "bronze_ship", "silver_ship"),
+        ]
+    )
+)
+
+_LINEAGE_ROWS = """SELECT 'Landing' AS layer, 'Online Retail (Landing)' AS name, (SELECT count(*) FROM (SELECT DISTINCT landing_file, line_no FROM web_feed)) AS count
+UNION ALL SELECT 'Landing', 'POS Billing (Landing)', (SELECT count(*) FROM (SELECT DISTINCT landing_file, line_no FROM pos_feed))
+UNION ALL SELECT 'Landing', 'Warehouse (Landing)', (SELECT count(*) FROM (SELECT DISTINCT landing_file, line_no FROM warehouse_feed))
+UNION ALL SELECT 'Landing', 'Shipments (Landing)', (SELECT count(*) FROM (SELECT DISTINCT landing_file, line_no FROM shipment_feed))
+UNION ALL SELECT 'Bronze', 'Retail (Bronze)', (SELECT count(*) FROM bronze_web)
+UNION ALL SELECT 'Bronze', 'POS (Bronze)', (SELECT count(*) FROM bronze_pos)
+UNION ALL SELECT 'Bronze', 'WH (Bronze)', (SELECT count(*) FROM bronze_wh)
+UNION ALL SELECT 'Bronze', 'Ship (Bronze)', (SELECT count(*) FROM bronze_ship)
+UNION ALL SELECT 'Silver', 'Retail (Silver)', (SELECT count(*) FROM silver_online)
+UNION ALL SELECT 'Silver', 'POS (Silver)', (SELECT count(*) FROM silver_pos)
+UNION ALL SELECT 'Silver', 'WH (Silver)', (SELECT count(*) FROM silver_wh)
+UNION ALL SELECT 'Silver', 'Ship (Silver)', (SELECT count(*) FROM silver_ship)
+UNION ALL SELECT 'Gold', 'dim_product (Gold)', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'Gold', 'dim_customer (Gold)', (SELECT count(*) FROM dim_customer)
+UNION ALL SELECT 'Gold', 'fact_sales (Gold)', (SELECT count(*) FROM fact_sales)
+UNION ALL SELECT 'Gold', 'fact_inventory (Gold)', (SELECT count(*) FROM fact_inventory)"""
+
+LINEAGE_STATS_SQL = _with(_LINEAGE_ROWS)
+LINEAGE_FUNNEL_SQL = _with(
+    f"""SELECT layer, CAST(sum(count) AS BIGINT) AS count FROM ({_LINEAGE_ROWS})
+WHERE layer <> 'Gold' OR starts_with(name, 'fact') GROUP BY layer"""
+)
+SCD2_INTEGRITY_CHECK_SQL = _with(
+    """SELECT 'one_current' AS rule, (SELECT count(*) FROM (SELECT customer_id FROM dim_customer GROUP BY customer_id
+        HAVING count(*) FILTER (WHERE is_current) <> 1)) AS violations
+UNION ALL SELECT 'flag_matches_end', (SELECT count(*) FROM dim_customer WHERE is_current <> (valid_to IS NULL))
+UNION ALL SELECT 'contiguous', (SELECT count(*) FROM (SELECT valid_from, valid_to,
+        lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS nxt FROM dim_customer)
+      WHERE (nxt IS NOT NULL AND valid_to IS DISTINCT FROM nxt) OR (valid_to IS NOT NULL AND valid_to <= valid_from))
+UNION ALL SELECT 'unique_key', (SELECT coalesce(sum(n - 1), 0) FROM (SELECT customer_key, count(*) AS n FROM dim_customer GROUP BY customer_key))
+UNION ALL SELECT 'unknown_member', CASE WHEN (SELECT count(*) FROM dim_customer WHERE customer_key = 0
+      AND customer_id = 'Unknown' AND source = 'SYSTEM') = 1 THEN 0 ELSE 1 END"""
+)
+_FEED_CITY_CTES = (
+    LAYER_CTES[LAYER_CTES.index("online_pre AS ("):LAYER_CTES.index("pos_pre AS (")]
+    .replace("online_pre AS (", "online_pre_fc AS (")
+    .replace("'Unknown' AS city", "trim(City) AS city")
+    + LAYER_CTES[LAYER_CTES.index("silver_online AS ("):LAYER_CTES.index("silver_pos AS (")]
+    .replace("silver_online AS (", "silver_online_fc AS (")
+    .replace("FROM online_pre WHERE", "FROM online_pre_fc WHERE")
+).strip().rstrip(",")
+
+DIM_CUSTOMER_FEED_CITY_SQL = _with(
+    """SELECT ('0x' || substr(md5(customer_id || strftime(valid_from, '%Y-%m-%d %H:%M:%S')), 1, 15))::BIGINT AS customer_key,
+       customer_id, city, country, source, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current
+FROM (
+  SELECT customer_id, city, country, source, order_timestamp AS valid_from FROM (
+    SELECT *, row_number() OVER w AS rn, lag(city) OVER w AS pc, lag(country) OVER w AS pn FROM (
+      SELECT * FROM (
+        SELECT customer_id, upper(trim(city)) AS city, upper(trim(country)) AS country, order_timestamp, 'Online' AS source
+        FROM silver_online_fc WHERE customer_id <> 'Unknown'
+        UNION ALL
+        SELECT customer_id, upper(trim(city)), upper(trim(country)), order_timestamp, 'POS' FROM silver_pos WHERE customer_id <> 'Unknown')
+      QUALIFY row_number() OVER (PARTITION BY customer_id, order_timestamp
+        ORDER BY city ASC NULLS LAST, country ASC NULLS LAST, source ASC NULLS LAST) = 1)
+    WINDOW w AS (PARTITION BY customer_id ORDER BY order_timestamp))
+  WHERE rn = 1 OR NOT (city IS NOT DISTINCT FROM pc AND country IS NOT DISTINCT FROM pn))
+UNION ALL
+SELECT 0, 'Unknown', 'Unknown', 'Unknown', 'SYSTEM', TIMESTAMP '1900-01-01 00:00:00', NULL, true""",
+    _FEED_CITY_CTES,
+)
