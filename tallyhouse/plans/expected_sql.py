@@ -582,3 +582,27 @@ UNION ALL
 SELECT 0, 'Unknown', 'Unknown', 'Unknown', 'SYSTEM', TIMESTAMP '1900-01-01 00:00:00', NULL, true""",
     _FEED_CITY_CTES,
 )
+
+REGISTER_VIEWS_SQL = _with(
+    """SELECT 'bronze_retail' AS view_name, (SELECT count(*) FROM bronze_web) AS row_count
+UNION ALL SELECT 'bronze_pos', (SELECT count(*) FROM bronze_pos)
+UNION ALL SELECT 'bronze_wh', (SELECT count(*) FROM bronze_wh)
+UNION ALL SELECT 'bronze_ship', (SELECT count(*) FROM bronze_ship)
+UNION ALL SELECT 'silver_retail', (SELECT count(*) FROM silver_online)
+UNION ALL SELECT 'silver_pos', (SELECT count(*) FROM silver_pos)
+UNION ALL SELECT 'silver_wh', (SELECT count(*) FROM silver_wh)
+UNION ALL SELECT 'silver_ship', (SELECT count(*) FROM silver_ship)
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)
+UNION ALL SELECT 'fact_inventory', (SELECT count(*) FROM fact_inventory)
+UNION ALL SELECT 'fact_shipments', (SELECT count(*) FROM fact_shipments)
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer)
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM (SELECT DISTINCT CAST(order_timestamp AS DATE) FROM silver_online
+                                                   UNION SELECT DISTINCT CAST(order_timestamp AS DATE) FROM silver_pos))
+UNION ALL SELECT 'kpi_summary', 1"""
+)
+
+DAILY_REVENUE_SQL = _with(
+    f"""SELECT make_date(year, month, day) AS sale_date, source_channel, count(*) AS lines, {MONEY} AS revenue
+FROM (SELECT * FROM silver_online UNION ALL SELECT * FROM silver_pos) GROUP BY 1, 2"""
+)
