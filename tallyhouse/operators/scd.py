@@ -17,7 +17,7 @@ from tallyhouse.functions import surrogate_key, timestamp_text
 from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.sequence import (
     DEFAULT_BUCKET,
-    asof_join,
+    interval_join,
     next_values,
     previous_values,
     time_bucket,
@@ -157,7 +157,9 @@ def point_in_time_keys(
     Valid means ``valid_from <= t`` and ``t < valid_to`` (or an open end), so a
     row exactly at ``valid_to`` takes the next version.  Anonymous rows get
     key 0 without touching the join, which keeps the hottest key out of it.
-    Rows no version covers get NULL and are kept.
+    Rows no version covers get NULL and are kept.  The lookup is a bucketed
+    interval join, so a customer or an hour holding a large share of the
+    sales is split across tasks rather than sorted in one.
     """
     known = facts.filter(F.col("customer_id").isNotNull() & (F.col("customer_id") != UNKNOWN))
     anonymous = facts.filter(F.col("customer_id").isNull() | (F.col("customer_id") == UNKNOWN))
@@ -167,9 +169,6 @@ def point_in_time_keys(
         F.col("valid_to").alias("_vt"),
         F.col("customer_key").alias("_ck"),
     )
-    matched = asof_join(known, versions, "customer_id", time_col, "_vf", ["_vf", "_vt", "_ck"], bucket_unit)
-    covered = F.col("_vt").isNull() | (F.col(time_col) < F.col("_vt"))
-    keyed = matched.withColumn("customer_key", F.when(F.col("_ck").isNotNull() & covered, F.col("_ck"))).drop(
-        "_vf", "_vt", "_ck"
-    )
+    matched = interval_join(known, versions, "customer_id", time_col, "_vf", "_vt", ["_ck"], bucket_unit)
+    keyed = matched.withColumnRenamed("_ck", "customer_key")
     return keyed.unionByName(anonymous.withColumn("customer_key", F.lit(UNKNOWN_CUSTOMER_KEY).cast("long")))

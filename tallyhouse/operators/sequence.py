@@ -153,3 +153,53 @@ def asof_join(
         *[F.col("_l")[c].alias(c) for c in left_cols],
         *[matched[c].alias(c) for c in right_cols],
     )
+
+
+def interval_join(
+    left: DataFrame,
+    intervals: DataFrame,
+    key: str,
+    time_col: str,
+    start_col: str,
+    end_col: str,
+    value_cols: Sequence[str],
+    bucket_unit: str = DEFAULT_BUCKET,
+) -> DataFrame:
+    """Attach to each left row the interval of the same key containing its time.
+
+    Intervals are ``[start, end)`` with a NULL end meaning open, and must not
+    overlap within a key, so at most one matches and no row fans out; left
+    rows with no containing interval keep NULLs.
+
+    The work on left rows is one equi-join on ``(key, time bucket)`` with a
+    range condition: no sort, no window over them, and adaptive execution can
+    split a hot ``(key, bucket)``.  The candidate intervals of each bucket
+    (the one in force at the bucket's start plus those starting inside it)
+    are found on the distinct buckets only, with :func:`asof_join`.
+    """
+    t = F.col(time_col)
+    lb = left.withColumn("_lb", time_bucket(t, bucket_unit))
+    spans = intervals.select(
+        F.col(key).alias("_ik"), F.col(start_col).alias("_s"), F.col(end_col).alias("_e"), *[F.col(c) for c in value_cols]
+    )
+    buckets = lb.select(F.col(key).alias("_ik"), "_lb").distinct()
+    # The interval in force at each bucket's start (the as-of match at that instant).
+    carried = asof_join(buckets, spans, "_ik", "_lb", "_s", ["_s", "_e", *value_cols], "day")
+    carried = carried.filter(F.col("_s").isNotNull())
+    # Intervals that start inside a bucket.
+    inside = spans.withColumn("_lb", time_bucket("_s", bucket_unit)).join(buckets, ["_ik", "_lb"], "left_semi")
+    cols = ["_ik", "_lb", "_s", "_e", *value_cols]
+    candidates = carried.select(*cols).unionByName(inside.select(*cols)).distinct()
+    cond = (
+        (F.col("_lk") == F.col("_ik"))
+        & (F.col("_lb") == F.col("_cb"))
+        & (F.col("_s") <= t)
+        & (F.col("_e").isNull() | (t < F.col("_e")))
+    )
+    joined = lb.withColumnRenamed(key, "_lk").join(
+        candidates.withColumnRenamed("_lb", "_cb"), cond, "left"
+    )
+    return joined.select(
+        *[F.col("_lk").alias(key) if c == key else F.col(c) for c in left.columns],
+        *[F.col(c) for c in value_cols],
+    )

@@ -70,3 +70,27 @@ def test_asof_join_matches_range_join(spark):
         .agg(F.max_by("vid", "vt").alias("vid"))
     )
     assert sorted(got.collect()) == sorted(best.collect())
+
+
+def test_interval_join_matches_range_join(spark):
+    from tallyhouse.operators.sequence import interval_join
+
+    rng = random.Random(11)
+    base = datetime(2025, 1, 1)
+    intervals = []
+    for key in ["hot"] + [f"k{i}" for i in range(12)]:
+        starts = sorted({base + timedelta(minutes=rng.randint(0, 3 * 24 * 60)) for _ in range(rng.randint(1, 12))})
+        for i, s in enumerate(starts):
+            e = starts[i + 1] if i + 1 < len(starts) else None
+            intervals.append((key, s, e, len(intervals)))
+    facts = [("hot" if i % 2 else f"k{rng.randint(0, 14)}", base + timedelta(minutes=rng.randint(-120, 3 * 24 * 60 + 60)), i) for i in range(600)]
+    facts += [(k, s, 10_000 + j) for j, (k, s, _e, _v) in enumerate(intervals[:40])]
+    facts += [("hot", base + timedelta(hours=30), 20_000 + j) for j in range(50)]  # one hot bucket
+    facts += [(None, base, 99_999), ("hot", None, 99_998)]
+    iv = spark.createDataFrame(intervals, "k string, s timestamp_ntz, e timestamp_ntz, vid int")
+    f = spark.createDataFrame(facts, "k string, t timestamp_ntz, fid int")
+    got = interval_join(f, iv, "k", "t", "s", "e", ["vid"]).select("fid", "vid")
+    cond = (F.col("f.k") == F.col("v.k")) & (F.col("v.s") <= F.col("f.t")) & (F.col("v.e").isNull() | (F.col("f.t") < F.col("v.e")))
+    want = f.alias("f").join(iv.alias("v"), cond, "left").select("fid", "vid")
+    assert got.count() == f.count()
+    assert sorted(got.collect()) == sorted(want.collect())
