@@ -105,3 +105,20 @@ def lines_after_offsets(lines: DataFrame, offsets: DataFrame) -> DataFrame:
     return fresh.join(per_file, on=["feed", "landing_file"], how="inner").select(
         "feed", "landing_file", "line_no", "landed_at", F.col("rows_after").cast("int")
     )
+
+
+def read_new_csv_lines(spark: SparkSession, path: str, feed: Feed | str, offsets: DataFrame) -> DataFrame:
+    """Lines of growing landing CSV files that the progress markers do not cover yet.
+
+    Files are read with :func:`read_feed_csv`; each line's number within its
+    file is compared with the file's valid marker (latest ``recorded_at``), so
+    an interrupted ingest resumes where it stopped.  New marker values are
+    ``max(line_no)`` per file of the result, to be saved after the rows are
+    written.
+    """
+    feed = FEEDS[feed] if isinstance(feed, str) else feed
+    lines = read_feed_csv(spark, path, feed)
+    marks = latest_markers(offsets.filter(F.col("feed") == feed.name)).drop("feed")
+    joined = lines.join(marks, on="landing_file", how="left")
+    fresh = joined.filter(F.col("rows_consumed").isNull() | (F.col("line_no") > F.col("rows_consumed")))
+    return fresh.select(*feed.all_columns)

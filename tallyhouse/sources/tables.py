@@ -116,6 +116,7 @@ def upsert(
     partition_cols: Sequence[str] = DATE_PARTS,
     resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     key_fixes_partition: bool = False,
+    match_partitions: bool = False,
 ) -> bool:
     """Keyed upsert of ``source`` into the table at ``path``.
 
@@ -126,9 +127,15 @@ def upsert(
     hold source rows or rows of matched keys are rewritten; a partition left
     without rows is cleared.  ``key_fixes_partition`` says the partition is a
     function of the key (for example a key containing the event time), which
-    skips the search for moved keys.  The table is created when absent; an
-    empty source changes nothing.  Returns whether anything was written.
+    skips the search for moved keys.  ``match_partitions`` matches a key only
+    within its own partition, so a key whose date moved is kept in both (the
+    behaviour of a merge that also matches on the date columns).  The table is
+    created when absent; an empty source changes nothing.  Returns whether
+    anything was written.
     """
+    if match_partitions:
+        keys = [*keys, *[c for c in partition_cols if c not in keys]]
+        key_fixes_partition = True
     resolve = resolve or (lambda old, src: source_wins(old, src, keys))
     columns = source.columns
     touched = source.select(*partition_cols)

@@ -145,3 +145,31 @@ def test_csv_landing_files_read_with_declared_columns(spark):
         ("web/batch1.csv", 2, "C100", None),
     ]
     assert read_feed_csv(spark, os.path.join(folder, "missing"), "web").count() == 0
+
+
+def test_upsert_matching_within_partitions_keeps_moved_key_twice(spark):
+    path = fresh_dir("t")
+    schema = "k string, v string, year int, month int, day int"
+    T.upsert(spark, path, spark.createDataFrame([("a", "1", 2025, 1, 1)], schema), ["k"], match_partitions=True)
+    T.upsert(spark, path, spark.createDataFrame([("a", "2", 2025, 1, 2)], schema), ["k"], match_partitions=True)
+    assert sorted(tuple(r) for r in T.read_table(spark, path).collect()) == [("a", "1", 2025, 1, 1), ("a", "2", 2025, 1, 2)]
+
+
+def test_new_csv_lines_after_markers(spark):
+    from datetime import datetime as dt
+
+    from tallyhouse.sources.feeds import read_new_csv_lines
+
+    folder = fresh_dir("landing")
+    os.makedirs(os.path.join(folder, "pos"))
+    body = "".join(
+        f"POS-{i},POS_0001,LAMP,1,2025-01-01 10:00:00,10.00,7,Estavia,Gransby,1.00,5,CASH,STAFF_101,0.05\n" for i in range(1, 6)
+    )
+    with open(os.path.join(folder, "pos", "grow.csv"), "w") as fh:
+        fh.write("h1,h2,h3,h4,h5,h6,h7,h8,h9,h10,h11,h12,h13,h14\n" + body)
+    offsets = spark.createDataFrame(
+        [("pos", "pos/grow.csv", 2, dt(2025, 1, 1)), ("pos", "pos/grow.csv", 3, dt(2025, 1, 2)), ("web", "pos/grow.csv", 5, dt(2025, 1, 3))],
+        "feed string, landing_file string, rows_consumed bigint, recorded_at timestamp_ntz",
+    )
+    rows = read_new_csv_lines(spark, os.path.join(folder, "pos"), "pos", offsets).orderBy("line_no").collect()
+    assert [(r.line_no, r.BillNo) for r in rows] == [(4, "POS-4"), (5, "POS-5")]
