@@ -9,6 +9,7 @@ that maintain stored tables write under the session's shared folder
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,11 @@ from tallyhouse.operators import reports as R
 from tallyhouse.operators import scd as S
 from tallyhouse.operators import star as G
 from tallyhouse.plans.layers import Lakehouse, Options
-from tallyhouse.schemas import FEEDS
+from tallyhouse.plans.pipeline import LakePaths, refresh_views, store_batch
+from tallyhouse.schemas import DATE_PARTS, FEEDS
+from tallyhouse.session import scratch_dir
+from tallyhouse.sources import tables as T
+from tallyhouse.sources.feeds import lines_after_offsets
 
 # Cut-off that splits the sales history into an earlier stored state and a
 # later batch for the incremental Type 2 jobs.
@@ -422,10 +427,6 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_after_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing lines of all feeds not yet covered by the previous run's markers."""
-    import os
-
-    from tallyhouse.sources.feeds import lines_after_offsets
-
     lake = _lake(spark, data_dir)
     lines = None
     for name in FEEDS:
@@ -439,12 +440,6 @@ def resume_after_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rows and bytes per date partition of the stored sales fact."""
-    import os
-
-    from tallyhouse.schemas import DATE_PARTS
-    from tallyhouse.session import scratch_dir
-    from tallyhouse.sources import tables as T
-
     path = os.path.join(scratch_dir(spark, "file-inventory"), "fact_sales")
     T.write_partitioned(_lake(spark, data_dir).fact_sales, path, DATE_PARTS, mode="overwrite")
     return T.file_inventory(spark, path)
@@ -452,11 +447,7 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every layer, expose the 15 reporting views and count their rows."""
-    from tallyhouse.plans.pipeline import LakePaths, refresh_views, store_batch
-    from tallyhouse.session import scratch_dir
-    from tallyhouse.sources.tables import view_row_counts
-
     paths = LakePaths(scratch_dir(spark, "lakehouse"))
     store_batch(spark, data_dir, paths)
     names = refresh_views(spark, paths)
-    return view_row_counts(spark, names)
+    return T.view_row_counts(spark, names)
