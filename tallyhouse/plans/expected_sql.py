@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs in :mod:`jobs` return.
+"""Expected results as SQL (DuckDB dialect): what the jobs in :mod:`jobs` return.
 
 The tests run these statements over the same landing tables, registered as
 views under their table names, and compare the results with the Spark jobs.

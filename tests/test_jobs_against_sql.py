@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL.
+"""Every job that has expected-result SQL returns the same rows as that SQL.
 
 Run at the smallest scale and on the odd tables (nulls, repeated rows and
 repeated keys), order-insensitively, floats to six decimals.

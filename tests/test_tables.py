@@ -134,6 +134,7 @@ def test_csv_landing_files_read_with_declared_columns(spark):
 
     folder = fresh_dir("landing")
     os.makedirs(os.path.join(folder, "web"))
+    # Made-up landing lines for the test.
     header = "a,b,c,d,e,f,g,h,i,j,k,l\n"
     with open(os.path.join(folder, "web", "batch1.csv"), "w") as fh:
         fh.write(header)
@@ -162,6 +163,7 @@ def test_new_csv_lines_after_markers(spark):
 
     folder = fresh_dir("landing")
     os.makedirs(os.path.join(folder, "pos"))
+    # Made-up store bill lines for the test.
     body = "".join(
         f"POS-{i},POS_0001,LAMP,1,2025-01-01 10:00:00,10.00,7,Estavia,Gransby,1.00,5,CASH,STAFF_101,0.05\n" for i in range(1, 6)
     )
