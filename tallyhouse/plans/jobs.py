@@ -26,6 +26,7 @@ from tallyhouse.schemas import DATE_PARTS, FEEDS
 from tallyhouse.session import scratch_dir
 from tallyhouse.sources import tables as T
 from tallyhouse.sources.feeds import lines_after_offsets
+from tallyhouse.streaming.revenue import daily_revenue as per_day
 
 # Cut-off that splits the sales history into an earlier stored state and a
 # later batch for the incremental Type 2 jobs.
@@ -451,3 +452,9 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     store_batch(spark, data_dir, paths)
     names = refresh_views(spark, paths)
     return T.view_row_counts(spark, names)
+
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and exact revenue per sale date and channel, the batch form of the revenue stream."""
+    lake = _lake(spark, data_dir)
+    return per_day(lake.silver_plan("web").unionByName(lake.silver_plan("pos")))
