@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, lines, mixing, quality, simhash
+from tallyhouse.llm import bpe, licences, lines, mixing, personal, pitman_yor, quality, simhash, vectors
 
 #: Sources take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -71,3 +71,36 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.simhash_components(_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all vectors at a cosine of 0.9 or more."""
+    found = vectors.near_duplicates(_table(spark, data_dir, "embeddings"), threshold=0.9)
+    component = F.col("component").alias("component_id")
+    return found.select(F.col("id").alias("vec_id"), "n_links", component, (F.col("id") == F.col("component")).alias("kept"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    found = vectors.nearest_vectors(_table(spark, data_dir, "embeddings"), is_query=F.col("id") % 100 == 0, neighbours=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, in order, with their place in the text."""
+    found = _table(spark, data_dir, "documents").select("doc_id", licences.licence_matches(F.col("text")).alias("matches"))
+    return found.select("doc_id", F.array_distinct("matches.licence").alias("licences"), "matches")
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str, key: bytes = b"example key, replace in production") -> DataFrame:
+    """Every document with personal numbers, dates and addresses replaced by linked pseudonyms."""
+    made = _table(spark, data_dir, "documents").select("doc_id", personal.pseudonymised(F.col("text"), key).alias("made"))
+    return made.select("doc_id", "made.text", F.size("made.spans").alias("n_replaced"), "made.spans")
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under the word model and under plain frequencies; a tenth is held out."""
+    scored = pitman_yor.text_scores(_table(spark, data_dir, "documents"), may_learn=id_remainder("id", 10) != 0)
+    return scored.select(
+        F.col("id").alias("doc_id"), (id_remainder("id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
