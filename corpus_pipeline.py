@@ -40,9 +40,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every text; ``decoded`` says whether its tokens decode to the same bytes."""
-    ranks = rank_file()
-    tokens = docs.select("doc_id", "source", "text", bpe.encoded(F.col("text"), ranks).alias("tokens"))
-    same = bpe.decoded(F.col("tokens"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
+    tokens = docs.select("doc_id", "source", "text", bpe.encoded(F.col("text"), rank_file(), with_bytes=True).alias("tokens"))
+    same = F.col("tokens.bytes") == F.coalesce("text", F.lit("")).cast("binary")
     return tokens.select("doc_id", "source", F.col("tokens.ids").alias("ids"), same.alias("decoded"))
 
 

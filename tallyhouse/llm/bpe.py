@@ -18,8 +18,9 @@ import heapq
 import sys
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,9 @@ from pyspark.sql import functions as F
 
 #: Characters handled at once; a longer text is a batch of its own.
 BATCH_CHARS = 1 << 20
-CACHED_SLICES = 1 << 20
+CACHED_SLICES = 1 << 19
+LONG_SLICE = 48  # bytes; longer slices are merged one by one
+NO_RANK = 1 << 60
 
 # Symbols of a character, given what follows it.
 LETTER, NUMBER, OTHER, SHORT_SUFFIX, LONG_SUFFIX, SPACES, JOINING_SPACE, LONE_SPACE, TEXT_END = range(9)
@@ -130,20 +133,18 @@ def slice_starts(codes: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
 class Slices(dict):
     """Cache from slices to entries, each a range in one long list of token ids."""
 
-    def __init__(self, merge: Callable[[bytes], list[int]]) -> None:
+    def __init__(self) -> None:
         super().__init__()
-        self.merge = merge
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.ids, self.cuts = array("i"), array("q", [0])
 
-    def __missing__(self, piece: str) -> int:
-        self.ids.extend(self.merge(piece.encode()))
+    def add(self, piece: str, ids: Iterable[int]) -> None:
+        self.ids.extend(ids)
         self.cuts.append(len(self.ids))
-        self[piece] = entry = len(self.cuts) - 2
-        return entry
+        self[piece] = len(self.cuts) - 2
 
     def tokens_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The list of ids, and where each entry's range starts and how long it is."""
@@ -162,7 +163,63 @@ class Codec:
         self.lengths = np.array([len(t) for t in tokens], dtype=np.int64)
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
-        self.slices = Slices(self.merge)
+        self.slices = Slices()
+        self.single = np.array([self.ranks.get(bytes([i]), -1) for i in range(256)])
+        pairs = [
+            (self.ranks[token[:i]] * len(tokens) + self.ranks[token[i:]], rank)
+            for token, rank in self.ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in self.ranks and token[i:] in self.ranks
+        ]
+        self.pairs, self.pair_ranks = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2).T.copy()
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of two neighbouring tokens as one, or NO_RANK."""
+        if not len(self.pairs):
+            return np.full(left.shape, NO_RANK)
+        code = left * len(self.lengths) + right
+        at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == code, self.pair_ranks[at], NO_RANK)
+
+    def merge_together(self, pieces: list[bytes]) -> list[list[int]]:
+        """Merge slices of one length side by side: each round merges the lowest pair of every slice."""
+        out: list[list[int]] = [[]] * len(pieces)
+        rows = np.arange(len(pieces))
+        tokens = self.single[np.frombuffer(b"".join(pieces), dtype=np.uint8).reshape(len(pieces), -1)]
+        ranks = self.rank_of(tokens[:, :-1], tokens[:, 1:])
+        while len(rows):
+            width = tokens.shape[1]
+            best = ranks.argmin(axis=1) if width > 1 else np.zeros(len(rows), dtype=np.int64)
+            lowest = ranks[np.arange(len(rows)), best] if width > 1 else np.full(len(rows), NO_RANK)
+            going = lowest < NO_RANK
+            for row, ids in zip(rows[~going].tolist(), tokens[~going].tolist(), strict=True):
+                out[row] = ids
+            rows, tokens, ranks, best, lowest = rows[going], tokens[going], ranks[going], best[going], lowest[going]
+            if not len(rows):
+                break
+            at = np.arange(len(rows))
+            tokens[at, best] = lowest
+            keep = np.ones(tokens.shape, dtype=bool)
+            keep[at, best + 1] = False
+            tokens = tokens[keep].reshape(len(rows), width - 1)
+            keep = np.ones(ranks.shape, dtype=bool)
+            keep[at, best] = False
+            ranks = ranks[keep].reshape(len(rows), width - 2)
+            for first in (best - 1, best):
+                near = np.flatnonzero((first >= 0) & (first < width - 2))
+                place = first[near]
+                ranks[near, place] = self.rank_of(tokens[near, place], tokens[near, place + 1])
+        return out
+
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Merge slices that the cache lacks."""
+        by_length: dict[int, list[str]] = {}
+        for piece in pieces:
+            by_length.setdefault(len(piece.encode()), []).append(piece)
+        for length, same in by_length.items():
+            raw = [piece.encode() for piece in same]
+            for piece, ids in zip(same, self.merge_together(raw) if length <= LONG_SLICE else map(self.merge, raw), strict=True):
+                self.slices.add(piece, ids)
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge the neighbours of lowest rank, leftmost first, until none can be merged.
@@ -202,9 +259,11 @@ class Codec:
         places = starts.tolist()
         if len(self.slices) > CACHED_SLICES:
             self.slices.forget()
-        entries = np.fromiter(
-            map(self.slices.__getitem__, map(joined.__getitem__, map(slice, places, places[1:]))), dtype=np.int64, count=len(places) - 1
-        )
+        pieces = list(map(joined.__getitem__, map(slice, places, places[1:])))
+        entries = np.fromiter(map(self.slices.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
+        missing = np.flatnonzero(entries < 0).tolist()
+        self.learn({pieces[i] for i in missing})
+        entries[missing] = [self.slices[pieces[i]] for i in missing]
         table, firsts, counts = self.slices.tokens_of(entries)
         stops = np.concatenate([[0], np.cumsum(counts)])
         ids = table[np.repeat(firsts - stops[:-1], counts) + np.arange(stops[-1])]
@@ -242,20 +301,27 @@ def batches(texts: pd.Series) -> Iterator[list[str]]:
         yield held
 
 
-def encoded(text: Column, ranks_file: bytes) -> Column:
+def encoded(text: Column, ranks_file: bytes, with_bytes: bool = False) -> Column:
     """Tokens of a text column: a struct of ``ids`` and ``ends``, the byte offset where each token ends.
 
     ``ranks_file`` is the content of a rank file: one token in base 64 and its
-    rank per line.  Null and empty texts have no tokens; special tokens are not
-    recognised.
+    rank per line.  ``with_bytes`` adds ``bytes``, decoded from the tokens at once,
+    for checks of the round trip.  Null and empty texts have no tokens; special
+    tokens are not recognised.
     """
+    columns = "ids array<int>, ends array<int>" + (", bytes binary" if with_bytes else "")
 
-    @F.pandas_udf("ids array<int>, ends array<int>")
+    @F.pandas_udf(columns)
     def encode(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(ranks_file)
         for texts in series:
-            ids = [x for batch in batches(texts) for x in own.encode(batch)]
-            yield pd.DataFrame({"ids": ids, "ends": [np.cumsum(own.lengths[x], dtype=np.int32) for x in ids]})
+            for batch in batches(texts):
+                ids = own.encode(batch)
+                ends = [np.cumsum(own.lengths[x], dtype=np.int32) for x in ids]
+                out = {"ids": ids, "ends": ends}
+                if with_bytes:
+                    out["bytes"] = [own.decode(x, y) for x, y in zip(ids, ends, strict=True)]
+                yield pd.DataFrame(out)
 
     return encode(text)
 

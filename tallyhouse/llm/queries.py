@@ -56,13 +56,12 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text decoded from them."""
-    ranks = rank_file()
-    tokens = _table(spark, data_dir, "documents").select("doc_id", bpe.encoded(F.col("text"), ranks).alias("tokens"))
+    tokens = _table(spark, data_dir, "documents").select("doc_id", bpe.encoded(F.col("text"), rank_file(), with_bytes=True).alias("tokens"))
     return tokens.select(
         "doc_id",
         F.size("tokens.ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("tokens"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("tokens.bytes", 256).alias("decoded_sha256"),
     )
 
 
