@@ -62,8 +62,12 @@ def strict_int(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
-    """Any numeric text as double; other text is NULL."""
-    return F.trim(_col(c)).try_cast("double")
+    """A decimal number, with or without exponent, as double; other text is NULL.
+
+    Words such as NaN or Infinity and type suffixes as in 3d are not numbers here.
+    """
+    t = F.trim(_col(c))
+    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
 
 
 def lenient_int(c: Column | str) -> Column:

@@ -101,7 +101,7 @@ def customer_segments(fact_sales: DataFrame, dim_customer: DataFrame | None = No
     ``grain="customer_key"`` counts each dimension version; ``"customer_id"``
     maps keys to people first.  Orders are distinct invoices.
     """
-    f = fact_sales.select("customer_key", "invoice_id")
+    f = fact_sales.select("customer_key", "invoice_id").distinct()  # before any join, so a hot key shrinks first
     if grain == "customer_id":
         if dim_customer is None:
             raise ValueError("grain='customer_id' needs the customer dimension")
@@ -125,7 +125,7 @@ def customer_lifetime_value(fact_sales: DataFrame) -> DataFrame:
     return per.agg(F.coalesce(mean, F.lit(0.0)).alias("clv"))
 
 
-def market_basket(fact_sales: DataFrame, dim_product: DataFrame, limit: int = 5, invoice_limit: int | None = None) -> DataFrame:
+def market_basket(fact_sales: DataFrame, dim_product: DataFrame, limit: int = 5) -> DataFrame:
     """The most frequent pairs of product descriptions on one invoice.
 
     A pair is two lines of an invoice with the first line's product key below
@@ -134,20 +134,16 @@ def market_basket(fact_sales: DataFrame, dim_product: DataFrame, limit: int = 5,
     is the product of the two counts, so repeated lines never multiply rows
     and the self-join sees one row per distinct product of an invoice.
     """
-    lines = fact_sales.select("invoice_id", "product_key")
-    if invoice_limit is not None:
-        first = lines.select("invoice_id").distinct().orderBy("invoice_id").limit(invoice_limit)
-        lines = lines.join(first, on="invoice_id", how="left_semi")
-    per = lines.groupBy("invoice_id", "product_key").agg(F.count(F.lit(1)).alias("n"))
-    desc = dim_product.select("product_key", "product_description")
-    per = per.join(desc, on="product_key", how="inner")
-    a = per.select("invoice_id", F.col("product_key").alias("ka"), F.col("product_description").alias("da"), F.col("n").alias("na"))
-    b = per.select("invoice_id", F.col("product_key").alias("kb"), F.col("product_description").alias("db"), F.col("n").alias("nb"))
+    per = fact_sales.groupBy("invoice_id", "product_key").agg(F.count(F.lit(1)).alias("n"))
+    a = per.select("invoice_id", F.col("product_key").alias("ka"), F.col("n").alias("na"))
+    b = per.select("invoice_id", F.col("product_key").alias("kb"), F.col("n").alias("nb"))
     pairs = a.join(b, on="invoice_id", how="inner").filter(F.col("ka") < F.col("kb"))
-    oriented = pairs.select(
-        F.least("da", "db").alias("item_a"), F.greatest("da", "db").alias("item_b"), (F.col("na") * F.col("nb")).alias("w")
-    )
-    g = oriented.groupBy("item_a", "item_b").agg(F.sum("w").alias("frequency"))
+    # Descriptions are long: attach them to the summed pairs, not to every pair of every invoice.
+    summed = pairs.groupBy("ka", "kb").agg(F.sum(F.col("na") * F.col("nb")).alias("w"))
+    first = dim_product.select(F.col("product_key").alias("ka"), F.col("product_description").alias("da"))
+    second = dim_product.select(F.col("product_key").alias("kb"), F.col("product_description").alias("db"))
+    named = summed.join(first, on="ka", how="inner").join(second, on="kb", how="inner")
+    g = named.groupBy(F.least("da", "db").alias("item_a"), F.greatest("da", "db").alias("item_b")).agg(F.sum("w").alias("frequency"))
     return g.orderBy(F.col("frequency").desc(), F.col("item_a").asc_nulls_first(), F.col("item_b").asc_nulls_first()).limit(limit)
 
 

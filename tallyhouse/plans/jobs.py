@@ -261,7 +261,7 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 5 description pairs bought on the same invoice, over all invoices."""
     lake = _lake(spark, data_dir)
-    return R.market_basket(lake.fact_sales, lake.dim_product, limit=5, invoice_limit=None)
+    return R.market_basket(lake.fact_sales, lake.dim_product, limit=5)
 
 
 def inventory_status(spark: SparkSession, data_dir: str) -> DataFrame:

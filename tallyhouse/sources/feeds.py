@@ -9,13 +9,15 @@ already carrying the three landing columns.
 from __future__ import annotations
 
 import os
+import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.operators.dedup import keep_first
 from tallyhouse.schemas import FEEDS, Feed
+from tallyhouse.sources.tables import path_exists
 
 
 def feed_schema(feed: Feed, with_landing: bool = True) -> T.StructType:
@@ -31,9 +33,23 @@ def feed_schema(feed: Feed, with_landing: bool = True) -> T.StructType:
 
 
 def read_feed_table(spark: SparkSession, data_dir: str, feed: Feed | str) -> DataFrame:
-    """The table of landing lines of one feed, stored as ``<data_dir>/<table>.parquet``."""
+    """The table of landing lines of one feed, stored as ``<data_dir>/<table>.parquet``; empty if it is absent."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
-    return spark.read.parquet(os.path.join(data_dir, f"{feed.table}.parquet")).select(*feed.all_columns)
+    path = os.path.join(data_dir, f"{feed.table}.parquet")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], feed_schema(feed))
+    return spark.read.parquet(path).select(*feed.all_columns)
+
+
+def landing_name(spark: SparkSession, landing_dir: str) -> Column:
+    """Name of the file a line was read from: its path below the parent of the landing folder.
+
+    The whole path counts, so files of one name in different folders stay apart.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir).toUri().getPath().rstrip("/")
+    above = root.rpartition("/")[0]
+    below_authority = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.regexp_replace(below_authority, "^.*?" + re.escape(above + "/"), "")
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame:
@@ -47,7 +63,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame
     """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     schema = feed_schema(feed, with_landing=False)
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], feed_schema(feed))
     raw = (
         spark.read.schema(schema)
@@ -55,7 +71,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_modification_time").alias("_mtime"))
+        .select("*", landing_name(spark, path).alias("_path"), F.col("_metadata.file_modification_time").alias("_mtime"))
     )
     # Line numbers follow the physical order within each file.  A file is read
     # by one task unless it is larger than a split, so the ordinal within the
@@ -64,7 +80,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame
     w = Window.partitionBy("_path").orderBy("_pos")
     return numbered.select(
         *feed.columns,
-        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("landing_file"),
+        F.col("_path").alias("landing_file"),
         F.row_number().over(w).cast("int").alias("line_no"),
         F.col("_mtime").cast("timestamp_ntz").alias("landed_at"),
     )

@@ -212,6 +212,12 @@ def append_evolving(df: DataFrame, path: str, partition_cols: Sequence[str] = DA
     write_partitioned(df, path, partition_cols, mode="append", merge_schema=True)
 
 
+def _data_files(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> DataFrame:
+    """Every data file of a stored table with its partition, size and rows."""
+    file, size = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+    return read_table(spark, path).groupBy(*partition_cols, file, size).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def file_inventory(spark: SparkSession, path: str, partition_cols: Sequence[str] = DATE_PARTS) -> DataFrame:
     """Live data files, rows and bytes per partition of a stored table.
 
@@ -219,11 +225,7 @@ def file_inventory(spark: SparkSession, path: str, partition_cols: Sequence[str]
     ordinary distributed aggregate: rows are counted per file, then files are
     rolled up per partition.
     """
-    t = read_table(spark, path)
-    per_file = t.groupBy(
-        *partition_cols, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
-    ).agg(F.count(F.lit(1)).alias("rows"))
-    return per_file.groupBy(*partition_cols).agg(
+    return _data_files(spark, path, partition_cols).groupBy(*partition_cols).agg(
         F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("size").alias("bytes")
     )
 
@@ -235,26 +237,31 @@ def compact_table(
     min_files: int = 2,
     target_file_bytes: int = 128 * 1024 * 1024,
 ) -> list[tuple]:
-    """Rewrite partitions holding ``min_files`` or more files into fewer, larger ones.
-
-    Partitions are picked from the file inventory; their rows are
-    checkpointed, then written back with a dynamic partition overwrite, so
-    each partition switches from its old files to its new ones in one step
-    and untouched partitions are not rewritten.  Returns the rewritten
-    partition values.
+    """Rewrite partitions holding ``min_files`` or more small files into fewer, larger ones.
+
+    A file is small below half the target size.  The rows of the picked
+    partitions are checkpointed, then written back with a dynamic partition
+    overwrite, so each partition switches from its old files to its new ones
+    in one step and others are not touched.  A partition larger than the
+    target is dealt over several tasks and ends in several files near it.
+    Returns the rewritten partition values.
     """
-    inv = file_inventory(spark, path, partition_cols)
-    small = inv.filter(F.col("files") >= min_files)
-    picked = [tuple(r) for r in small.select(*partition_cols, "bytes").collect()]
-    if not picked:
+    files = _data_files(spark, path, partition_cols).groupBy(*partition_cols).agg(
+        F.count_if(F.col("size") < target_file_bytes / 2).alias("small"), F.ceil(F.sum("size") / target_file_bytes).alias("_files")
+    )
+    picked = files.filter(F.col("small") >= min_files).drop("small").checkpoint(eager=True)
+    parts = [tuple(r) for r in picked.select(*partition_cols).collect()]
+    if not parts:
         return []
-    parts = [p[:-1] for p in picked]
-    total_bytes = sum(p[-1] for p in picked)
     rows = read_table(spark, path).filter(_partition_filter(parts, partition_cols))
     staged = rows.checkpoint(eager=True)
-    n = max(1, -(-total_bytes // target_file_bytes))
+    total = int(picked.agg(F.sum("_files")).first()[0])
+    piece = F.pmod(F.xxhash64(*[c for c in staged.columns if c not in partition_cols]), F.col("_files"))
     (
-        staged.repartition(n, *partition_cols)
+        staged.join(picked, list(partition_cols))
+        .withColumn("_piece", piece)
+        .repartition(total, *partition_cols, "_piece")
+        .select(*staged.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -291,5 +298,7 @@ def register_views(spark: SparkSession, tables: dict[str, str]) -> list[str]:
 
 def view_row_counts(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """``view_name, row_count`` of registered views, counted through SQL in one job."""
+    if not names:
+        return spark.createDataFrame([], "view_name string, row_count long")
     parts = [f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names]
     return spark.sql(" UNION ALL ".join(parts))
