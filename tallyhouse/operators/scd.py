@@ -103,11 +103,14 @@ def unknown_member(spark) -> DataFrame:
     return spark.createDataFrame(row, schema)
 
 
+def build_versions(obs: DataFrame, bucket_unit: str = DEFAULT_BUCKET) -> DataFrame:
+    """The versions of every observed customer."""
+    return versions_from_changes(_changes_with_bucket(obs, bucket_unit), "_b")
+
+
 def build_dim_customer(obs: DataFrame, bucket_unit: str = DEFAULT_BUCKET) -> DataFrame:
     """Full build of the Type 2 customer dimension from observations."""
-    changes = _changes_with_bucket(obs, bucket_unit)
-    versions = versions_from_changes(changes, "_b")
-    return versions.unionByName(unknown_member(obs.sparkSession)).select(*DIM_CUSTOMER_COLUMNS)
+    return build_versions(obs, bucket_unit).unionByName(unknown_member(obs.sparkSession)).select(*DIM_CUSTOMER_COLUMNS)
 
 
 def high_water_mark(dim: DataFrame) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import date_key, parse_timestamp, strip_cancel_prefix, surrogate_key, timestamp_text
@@ -107,6 +107,15 @@ def sales_union(online: DataFrame, pos: DataFrame) -> DataFrame:
     return online.unionByName(pos)
 
 
+def sales_key(invoice: Column, separator: str = "") -> Column:
+    """Hash of invoice (without its cancel prefix), product, quantity and time of a sale."""
+    parts = [invoice, F.col("product_id"), F.col("quantity").cast("string"), timestamp_text("order_timestamp")]
+    joined = parts[:1]
+    for part in parts[1:]:
+        joined += [F.lit(separator), part]
+    return F.md5(F.concat(*joined))
+
+
 def build_fact_sales(
     online: DataFrame,
     pos: DataFrame,
@@ -139,15 +148,8 @@ def build_fact_sales(
     facts = with_product.join(ship_city, on="invoice_id", how="left").withColumn(
         "city", F.when(needs_city, F.coalesce("_ship_city", F.lit(UNKNOWN))).otherwise(F.col("city"))
     )
-    parts = [F.col("invoice_id"), F.col("product_id"), F.col("quantity").cast("string"), timestamp_text("order_timestamp")]
-    if key_separator:
-        joined = [parts[0]]
-        for p in parts[1:]:
-            joined += [F.lit(key_separator), p]
-        parts = joined
-    text = F.concat(*parts)
     out = facts.select(
-        F.md5(text).alias("sales_key"),
+        sales_key(F.col("invoice_id"), key_separator).alias("sales_key"),
         "invoice_id",
         "customer_key",
         "product_key",

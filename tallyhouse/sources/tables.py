@@ -4,9 +4,9 @@ evolution, compaction, file inventory and SQL views.
 There is no table format with transactions here, so each operation is built
 from Spark's own write modes: dynamic partition overwrite replaces exactly the
 partitions a write touches, and a static overwrite with an empty result clears
-a partition whose last row moved away.  Rows that are rewritten from the
-table itself are first checkpointed to the shared folder, so the overwrite
-never reads the files it replaces.  A single writer per table is assumed.
+a partition whose last row moved away.  A dynamic overwrite writes to a staging
+folder and swaps partitions only when every task is done, so it may read the
+partitions it replaces.  A single writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import DATE_PARTS
 
@@ -42,12 +43,37 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
-def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Snapshot scan of a stored table; partition columns come from the folder names."""
+def read_table(spark: SparkSession, path: str, merge_schema: bool = False, schema: StructType | str | None = None) -> DataFrame:
+    """Snapshot scan of a stored table; partition columns come from the folder names.
+
+    With a ``schema``, a table stored without any row reads as empty.
+    """
     reader = spark.read.option("mergeSchema", merge_schema)
+    if schema:
+        reader = reader.schema(schema)
     return reader.parquet(path)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, values: Sequence[tuple], partition_cols: Sequence[str] = DATE_PARTS, schema: str | None = None
+) -> DataFrame:
+    """Rows of the listed partitions; one that does not exist holds no rows.
+
+    When the partition values are numbers, only their folders are listed,
+    however many the table has.
+    """
+    if any(isinstance(v, str) for vals in values for v in vals):
+        return read_table(spark, path).filter(_partition_filter(values, partition_cols))
+    names = ["/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_cols, vals)) for vals in values]
+    folders = [f"{path}/{n}" for n in names if path_exists(spark, f"{path}/{n}")]
+    reader = spark.read.option("basePath", path)
+    if schema:
+        reader = reader.schema(schema)
+    if not folders:
+        return reader.parquet(path).limit(0)
+    return reader.parquet(*folders)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -145,8 +171,8 @@ def upsert(
         staged = resolve(source.limit(0), source)
         write_partitioned(staged.select(*columns), path, partition_cols, mode="overwrite")
         return True
-    target = read_table(spark, path)
     if not key_fixes_partition:
+        target = read_table(spark, path)
         keys_df = source.select(*keys).distinct().alias("s")
         moved = target.select(*keys, *partition_cols).alias("t").join(keys_df, _null_safe(keys, "t", "s"), "left_semi")
         touched = touched.unionByName(moved.select(*partition_cols))
@@ -154,25 +180,33 @@ def upsert(
     parts = [tuple(r) for r in touched.distinct().collect()]
     if not parts:
         return False
-    old = target.filter(_partition_filter(parts, partition_cols)).select(*columns)
+    old = read_partitions(spark, path, parts, partition_cols).select(*columns)
     merged = resolve(old, source).select(*columns)
-    # Checkpoint before overwriting: the merge reads the partitions it replaces.
+    if key_fixes_partition:
+        # No key leaves its partition, so none ends empty.
+        _overwrite_partitions(merged, path, partition_cols)
+        return True
     staged = merged.checkpoint(eager=True)
     written = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
     if written:
-        (
-            staged.hint("rebalance", *partition_cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols)
-            .parquet(path)
-        )
+        _overwrite_partitions(staged, path, partition_cols)
     emptied = [p for p in parts if p not in written]
     if emptied:
         clear_partitions(spark, path, staged.schema, partition_cols, emptied)
     return True
 
 
+def _overwrite_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Replace exactly the partitions that ``rows`` hold."""
+    (
+        rows.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
 def clear_partitions(spark: SparkSession, path: str, schema, partition_cols: Sequence[str], values: list[tuple]) -> None:
     """Remove every row of the given partitions with Spark's static overwrite.
 

@@ -6,13 +6,16 @@ import os
 import tempfile
 from datetime import datetime
 
-from tallyhouse.plans.pipeline import LakePaths
+import pytest
+
+from tallyhouse.plans.pipeline import LakePaths, build_gold_full
 from tallyhouse.sources import tables as T
+from tallyhouse.streaming import gold
 from tallyhouse.streaming.gold import refresh_gold
 from tallyhouse.streaming.ingest import IngestPaths, process_landing_batch, upsert_silver
 from tallyhouse.operators.bronze import to_bronze
 
-from .feeds import make_feed, pos, wh
+from .feeds import make_feed, pos, ship, wh
 
 
 def fresh_dir(name: str) -> str:
@@ -99,6 +102,68 @@ def test_late_observation_splits_versions(spark):
     assert fact["POS-2"] == dim[1][3]
 
 
+GOLD = ("dim_customer", "dim_product", "dim_date", "fact_sales", "fact_inventory", "fact_shipments", "kpi_summary")
+
+
+def gold_rows(spark, paths):
+    tables = {t: T.read_table(spark, paths.gold(t)) for t in GOLD if T.has_data(spark, paths.gold(t))}
+    return {t: sorted(map(str, df.select(*sorted(df.columns)).collect())) for t, df in tables.items()}
+
+
+def apply_lines(spark, paths, refresh=True, **lines):
+    """Bring landing lines of several feeds into silver, then refresh gold."""
+    new = {f: upsert_silver(spark, to_bronze(make_feed(spark, f, rows), f), f, paths.silver(f)) for f, rows in lines.items()}
+    if refresh:
+        refresh_gold(spark, paths, new)
+    return new
+
+
+def test_lines_sent_again_leave_gold_equal_to_a_rebuild(spark):
+    """A sale that now names another customer and a log with another product take the old ones' place."""
+    paths = LakePaths(fresh_dir("lake"))
+    apply_lines(
+        spark, paths,
+        pos=[
+            pos("POS-1", "P1", "1", "2025-01-01 10:00:00", "1.00", "7", city="A"),
+            pos("POS-2", "P1", "1", "2025-01-02 10:00:00", "1.00", "7", city="B"),
+            pos("POS-3", "P1", "1", "2025-01-03 10:00:00", "1.00", "7", city="A"),
+        ],
+        warehouse=[wh("LOG-1", "P1", "INWARD", "7", "2025/01/01", name="AAA"), wh("LOG-2", "P2", "INWARD", "7", "2025/01/01")],
+        shipments=[ship("POS-2", "2025-01-02 11:00:00", "2025-01-04 11:00:00")],
+    )
+    apply_lines(
+        spark, paths,
+        pos=[pos("POS-2", "P1", "1", "2025-01-02 10:00:00", "1.00", "3", city="B")],
+        warehouse=[wh("LOG-1", "P1", "INWARD", "7", "2025/01/02", name="BBB"), wh("LOG-2", "P3", "INWARD", "7", "2025/01/03")],
+    )
+    got = gold_rows(spark, paths)
+    build_gold_full(spark, paths)
+    assert got == gold_rows(spark, paths)
+    products = {r.product_id: r.product_description for r in T.read_table(spark, paths.gold("dim_product")).collect()}
+    assert products == {"P1": "BBB", "P3": "LAMP"}
+    versions = [r.customer_id for r in T.read_table(spark, paths.gold("dim_customer")).collect()]
+    assert sorted(versions) == ["3", "7", "Unknown"]
+
+
+def test_refresh_after_a_failed_one_equals_a_rebuild(spark, monkeypatch):
+    paths = LakePaths(fresh_dir("lake"))
+    apply_lines(spark, paths, pos=[pos("POS-1", "P1", "1", "2025-01-01 10:00:00", "1.00", "7", city="A")])
+    new = apply_lines(spark, paths, refresh=False, pos=[pos("POS-2", "P1", "1", "2025-01-02 10:00:00", "1.00", "7", city="B")])
+
+    def fail(*args, **kwargs):
+        raise OSError("storage is away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(gold, "upsert", fail)
+        with pytest.raises(OSError):
+            refresh_gold(spark, paths, new)
+    refresh_gold(spark, paths, new)
+    got = gold_rows(spark, paths)
+    assert len(got["fact_sales"]) == 2
+    build_gold_full(spark, paths)
+    assert got == gold_rows(spark, paths)
+
+
 def test_gold_stream_from_change_log(spark):
     """Ingest streams log their silver rows; the gold stream refreshes from the log."""
     from tallyhouse.streaming.gold import append_changes, start_gold_stream
