@@ -60,6 +60,30 @@ def top_products(fact_sales: DataFrame, dim_product: DataFrame, limit: int = 5)
     return g.orderBy(F.col("total_revenue").desc(), F.col("product_description").asc_nulls_first()).limit(limit)
 
 
+def gross_margin(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Revenue, cost and their difference per product description and month.
+
+    Cancelled and returned lines count with their sign.  A line without a cost
+    price adds revenue but neither cost nor margin, and is counted in
+    ``uncosted_lines``; where no line has one, cost and margin are NULL.
+    """
+    cost = F.round(F.col("cost_price").try_cast("decimal(20,6)") * F.col("quantity") * 100).cast("long")
+    lines = fact_sales.select("product_key", "year", "month", cents(MONEY).alias("_r"), cost.alias("_c"))
+    per_key = lines.groupBy("product_key", "year", "month").agg(
+        F.sum("_r").alias("_r"),
+        F.sum("_c").alias("_c"),
+        F.sum(F.col("_r") - F.col("_c")).alias("_m"),
+        F.count_if(F.col("_c").isNull()).alias("_n"),
+    )
+    named = per_key.join(dim_product.select("product_key", "product_description"), on="product_key", how="inner")
+    return named.groupBy("product_description", "year", "month").agg(
+        (F.sum("_r") / F.lit(100.0)).alias("revenue"),
+        (F.sum("_c") / F.lit(100.0)).alias("cost"),
+        (F.sum("_m") / F.lit(100.0)).alias("gross_margin"),
+        F.sum("_n").alias("uncosted_lines"),
+    )
+
+
 def city_sales(fact_sales: DataFrame, limit: int = 10) -> DataFrame:
     """Top cities by revenue, ``Unknown`` included."""
     g = fact_sales.groupBy("city").agg(exact_money_sum(MONEY).alias("revenue"))

@@ -291,6 +291,14 @@ TOP_PRODUCTS_SQL = _with(
 FROM fact_sales f JOIN dim_product p ON p.product_key = f.product_key
 GROUP BY p.product_description ORDER BY total_revenue DESC, p.product_description LIMIT 5"""
 )
+GROSS_MARGIN_BY_PRODUCT_SQL = _with(
+    """SELECT product_description, year, month, CAST(sum(amount) AS DOUBLE) AS revenue, CAST(sum(cost) AS DOUBLE) AS cost,
+       CAST(sum(amount - cost) AS DOUBLE) AS gross_margin, count(*) - count(cost) AS uncosted_lines
+FROM (SELECT p.product_description, f.year, f.month, CAST(f.total_amount AS DECIMAL(18,2)) AS amount,
+             round(CAST(f.cost_price AS DECIMAL(18,6)) * f.quantity, 2) AS cost
+      FROM fact_sales f JOIN dim_product p ON p.product_key = f.product_key)
+GROUP BY product_description, year, month"""
+)
 CITY_SALES_SQL = _with(
     f"SELECT city, {MONEY} AS revenue FROM fact_sales GROUP BY city ORDER BY revenue DESC, city LIMIT 10"
 )

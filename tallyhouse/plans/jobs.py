@@ -216,6 +216,12 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_products(lake.fact_sales, lake.dim_product, 5)
 
 
+def gross_margin_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue minus cost per product description and month."""
+    lake = _lake(spark, data_dir)
+    return R.gross_margin(lake.fact_sales, lake.dim_product)
+
+
 def city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 cities by revenue."""
     return R.city_sales(_lake(spark, data_dir).fact_sales, 10)
