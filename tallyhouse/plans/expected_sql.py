@@ -614,3 +614,7 @@ DAILY_REVENUE_SQL = _with(
     f"""SELECT make_date(year, month, day) AS sale_date, source_channel, count(*) AS lines, {MONEY} AS revenue
 FROM (SELECT * FROM silver_online UNION ALL SELECT * FROM silver_pos) GROUP BY 1, 2"""
 )
+CUSTOMER_CITY_MOVES_SQL = f"""SELECT CAST(year(valid_from) AS INTEGER) AS year, CAST(month(valid_from) AS INTEGER) AS month, count(*) AS customers
+FROM (SELECT *, lag(city) OVER w AS old_city, row_number() OVER w AS version
+      FROM ({DIM_CUSTOMER_FEED_CITY_SQL}) WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))
+WHERE is_current AND version > 1 AND upper(trim(city)) IS DISTINCT FROM upper(trim(old_city)) GROUP BY 1, 2"""

@@ -330,6 +330,11 @@ def scd2_multi_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.scd2_multi_version(_lake(spark, data_dir).dim_customer)
 
 
+def customer_city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per month who moved to another city, web customers included."""
+    return A.customer_moves(_lake(spark, data_dir, use_feed_city=True, normalize_city=True).dim_customer)
+
+
 def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version history of customers with more than one version."""
     return A.scd2_history(_lake(spark, data_dir).dim_customer)
