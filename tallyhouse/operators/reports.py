@@ -84,6 +84,20 @@ def gross_margin(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
+def basket_sizes(fact_sales: DataFrame) -> DataFrame:
+    """Mean lines and distinct products per invoice, by channel and month.
+
+    An invoice counts once, in the month of its earliest line.
+    """
+    basket = ["source_channel", "invoice_id"]
+    products = fact_sales.groupBy(*basket, "product_key").agg(F.count(F.lit(1)).alias("_l"), F.min("date_key").alias("_d"))
+    sizes = products.groupBy(*basket).agg(F.sum("_l").alias("_l"), F.count(F.lit(1)).alias("_p"), F.min("_d").alias("_d"))
+    year, month = F.floor(F.col("_d") / 10000), F.floor(F.col("_d") / 100) % 100
+    return sizes.groupBy("source_channel", year.cast("int").alias("year"), month.cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("baskets"), F.avg("_l").alias("avg_lines"), F.avg("_p").alias("avg_products")
+    )
+
+
 def city_sales(fact_sales: DataFrame, limit: int = 10) -> DataFrame:
     """Top cities by revenue, ``Unknown`` included."""
     g = fact_sales.groupBy("city").agg(exact_money_sum(MONEY).alias("revenue"))

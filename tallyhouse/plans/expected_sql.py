@@ -299,6 +299,12 @@ FROM (SELECT p.product_description, f.year, f.month, CAST(f.total_amount AS DECI
       FROM fact_sales f JOIN dim_product p ON p.product_key = f.product_key)
 GROUP BY product_description, year, month"""
 )
+BASKET_SIZE_BY_CHANNEL_SQL = _with(
+    """SELECT source_channel, first // 10000 AS year, first // 100 % 100 AS month, count(*) AS baskets,
+       avg(lines) AS avg_lines, avg(products) AS avg_products
+FROM (SELECT source_channel, min(date_key) AS first, count(*) AS lines, count(DISTINCT product_key) AS products
+      FROM fact_sales GROUP BY source_channel, invoice_id) GROUP BY 1, 2, 3"""
+)
 CITY_SALES_SQL = _with(
     f"SELECT city, {MONEY} AS revenue FROM fact_sales GROUP BY city ORDER BY revenue DESC, city LIMIT 10"
 )

@@ -222,6 +222,11 @@ def gross_margin_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.gross_margin(lake.fact_sales, lake.dim_product)
 
 
+def basket_size_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean lines and distinct products per invoice, by channel and month."""
+    return R.basket_sizes(_lake(spark, data_dir).fact_sales)
+
+
 def city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 cities by revenue."""
     return R.city_sales(_lake(spark, data_dir).fact_sales, 10)
