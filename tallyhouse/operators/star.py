@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import date_key, parse_timestamp, strip_cancel_prefix, surrogate_key, timestamp_text
-from tallyhouse.operators.dedup import dedup_smallest
+from tallyhouse.operators.dedup import dedup_smallest, keep_first
 from tallyhouse.operators.scd import point_in_time_keys
 from tallyhouse.schemas import (
     DELIVERY_TIME_FORMATS,
@@ -192,10 +192,15 @@ def build_fact_shipments(shipments: DataFrame, fact_sales: DataFrame) -> DataFra
 
     The customer is the smallest key among the invoice's sales (aggregated to
     one row per invoice before the join, so nothing fans out), else the
-    Unknown member.  ``delivery_days`` counts midnights crossed.
+    Unknown member.  ``delivery_days`` counts midnights crossed.  Of shipments
+    whose invoice numbers are equal without their cancel prefix, the latest stays.
     """
     per_invoice = fact_sales.groupBy("invoice_id").agg(F.min("customer_key").alias("_ck"))
-    s = shipments.withColumn("invoice_id", strip_cancel_prefix("invoice_id"))
+    s = keep_first(
+        shipments.withColumn("invoice_id", strip_cancel_prefix("invoice_id")),
+        ["invoice_id"],
+        [F.col("ship_timestamp").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ("delivery_timestamp", "city", "country")]],
+    )
     delivered = parse_timestamp("delivery_timestamp", DELIVERY_TIME_FORMATS, trim=False)
     j = s.join(per_invoice, on="invoice_id", how="left").withColumn("_delivered", delivered)
     return j.select(

@@ -193,7 +193,9 @@ fact_shipments AS (
   FROM (SELECT * REPLACE (regexp_replace(trim(invoice_id), '^[Cc]', '') AS invoice_id),
           coalesce(try_strptime(delivery_timestamp, '%Y-%m-%d %H:%M:%S'), try_strptime(delivery_timestamp, '%Y-%m-%d %H:%M:%S.%f'),
                    try_strptime(delivery_timestamp, '%Y-%m-%d')) AS dt
-        FROM silver_ship) s
+        FROM silver_ship
+        QUALIFY row_number() OVER (PARTITION BY regexp_replace(trim(silver_ship.invoice_id), '^[Cc]', '') ORDER BY ship_timestamp DESC NULLS LAST,
+          silver_ship.delivery_timestamp ASC NULLS LAST, city ASC NULLS LAST, country ASC NULLS LAST) = 1) s
   LEFT JOIN (SELECT invoice_id, min(customer_key) AS ck FROM fact_sales GROUP BY invoice_id) c ON c.invoice_id = s.invoice_id)
 """
 
@@ -624,3 +626,90 @@ CUSTOMER_CITY_MOVES_SQL = f"""SELECT CAST(year(valid_from) AS INTEGER) AS year,
 FROM (SELECT *, lag(city) OVER w AS old_city, row_number() OVER w AS version
       FROM ({DIM_CUSTOMER_FEED_CITY_SQL}) WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))
 WHERE is_current AND version > 1 AND upper(trim(city)) IS DISTINCT FROM upper(trim(old_city)) GROUP BY 1, 2"""
+
+STOCK_LEVEL_DAILY_SQL = _with(
+    """SELECT p.warehouse_id, p.product_id, CAST(d.day AS DATE) AS stock_date, CAST(coalesce(m.net, 0) AS BIGINT) AS net_change,
+       CAST(sum(coalesce(m.net, 0)) OVER (PARTITION BY p.warehouse_id, p.product_id ORDER BY d.day) AS BIGINT) AS closing_stock
+FROM (SELECT warehouse_id, product_id, min(day) AS first FROM moves GROUP BY ALL) p
+JOIN (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM moves) d ON d.day >= p.first
+LEFT JOIN moves m ON m.warehouse_id IS NOT DISTINCT FROM p.warehouse_id AND m.product_id = p.product_id AND m.day = d.day""",
+    """moves AS (SELECT warehouse_id, product_id, CAST(log_timestamp AS DATE) AS day,
+  sum(CASE WHEN movement_type = 'OUTWARD' THEN -qty_change ELSE qty_change END) AS net FROM silver_wh GROUP BY ALL)""",
+)
+
+# Sales as the silver rules give them from the lines landed before their month was over.
+_CLOSED_CTES = LAYER_CTES[LAYER_CTES.index("online_pre AS ("):LAYER_CTES.index("silver_wh AS (")].strip().rstrip(",")
+for _name, _source, _time in (("online", "web", "InvoiceDate"), ("pos", "pos", "BillDate")):
+    _CLOSED_CTES = (
+        _CLOSED_CTES.replace(f"{_name}_pre", f"closed_{_name}_pre")
+        .replace(f"silver_{_name} AS", f"closed_{_name} AS")
+        .replace(f"FROM bronze_{_source})", f"FROM bronze_{_source} WHERE landed_at < date_trunc('month', {_time}) + INTERVAL 1 MONTH)")
+    )
+
+MONTH_CLOSE_RESTATEMENT_SQL = _with(
+    """SELECT year, month, source_channel, coalesce(c.lines, 0) AS closed_lines, f.lines AS final_lines,
+       CAST(coalesce(c.amount, 0) AS DOUBLE) AS closed_revenue, CAST(f.amount AS DOUBLE) AS final_revenue,
+       CAST(f.amount - coalesce(c.amount, 0) AS DOUBLE) AS restated
+FROM (SELECT year, month, source_channel, count(*) AS lines, sum(CAST(total_amount AS DECIMAL(18,2))) AS amount
+      FROM (SELECT * FROM silver_online UNION ALL SELECT * FROM silver_pos) GROUP BY ALL) f
+LEFT JOIN (SELECT year, month, source_channel, count(*) AS lines, sum(CAST(total_amount AS DECIMAL(18,2))) AS amount
+      FROM (SELECT * FROM closed_online UNION ALL SELECT * FROM closed_pos) GROUP BY ALL) c USING (year, month, source_channel)""",
+    _CLOSED_CTES,
+)
+
+WAREHOUSE_STOCK_RECONCILIATION_SQL = _with(
+    """SELECT product_description, stock_on_hand, initial_stock, stock_on_hand - initial_stock AS drift FROM (
+  SELECT product_description, CAST(sum(stock) AS BIGINT) AS stock_on_hand, CAST(sum(level) AS BIGINT) AS initial_stock FROM (
+    SELECT p.product_description, CASE WHEN i.movement_type = 'OUTWARD' THEN -i.qty_change ELSE i.qty_change END AS stock, NULL AS level
+    FROM fact_inventory i JOIN dim_product p ON p.product_key = i.product_key
+    UNION ALL
+    SELECT p.product_description, NULL, w.level FROM dim_product p JOIN (
+      SELECT upper(trim(StockCode)) AS code, CAST(trim(Initial_Stock_Level) AS BIGINT) AS level FROM bronze_web
+      WHERE regexp_full_match(trim(Initial_Stock_Level), '[+-]?[0-9]+')
+      QUALIFY row_number() OVER (PARTITION BY code ORDER BY InvoiceDate, level) = 1) w ON w.code = p.product_id)
+  GROUP BY product_description)"""
+)
+
+CUSTOMER_PROFILE_SQL = _with(
+    f"""SELECT s.customer_id, h.city, h.country, s.first_sale, s.last_sale, s.orders, s.revenue, s.online_revenue, s.cancelled_lines,
+       t.product_description AS top_product, d.days AS avg_delivery_days
+FROM (SELECT customer_id, CAST(strptime(CAST(min(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS first_sale,
+             CAST(strptime(CAST(max(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS last_sale, count(DISTINCT invoice_id) AS orders, {MONEY} AS revenue,
+             CAST(coalesce(sum(CAST(total_amount AS DECIMAL(18,2))) FILTER (WHERE source_channel = 'Online'), 0) AS DOUBLE) AS online_revenue,
+             count(*) FILTER (WHERE is_cancelled) AS cancelled_lines FROM persons GROUP BY customer_id) s
+LEFT JOIN ({DIM_CUSTOMER_FEED_CITY_SQL}) h ON h.customer_id = s.customer_id AND h.is_current
+LEFT JOIN (SELECT customer_id, product_description FROM persons JOIN dim_product USING (product_key) GROUP BY 1, 2
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sum(quantity) DESC, product_description ASC NULLS LAST) = 1) t
+       ON t.customer_id = s.customer_id
+LEFT JOIN (SELECT c.customer_id, avg(f.delivery_days) AS days FROM fact_shipments f JOIN dim_customer c USING (customer_key) GROUP BY 1) d
+       ON d.customer_id = s.customer_id""",
+    """persons AS (SELECT c.customer_id, f.* FROM fact_sales f JOIN dim_customer c USING (customer_key) WHERE c.customer_id <> 'Unknown')""",
+)
+
+
+def _figures(report: str, sql: str, keys: str, *measures: str) -> str:
+    """A report's statement as one row per figure."""
+    item = "[" + ", ".join(f"CAST({k} AS VARCHAR)" for k in keys.split()) + "]"
+    return " UNION ALL ".join(
+        f"SELECT '{report}' AS report, CAST({item} AS VARCHAR[]) AS item, '{m}' AS measure, CAST({m} AS DOUBLE) AS value FROM ({sql})"
+        for m in measures
+    )
+
+
+STORED_LAKE_REPORTS_SQL = " UNION ALL ".join(
+    [
+        _figures("gold_kpi_summary", GOLD_KPI_SUMMARY_SQL, "", "total_revenue", "total_orders", "total_customers"),
+        _figures("revenue_trend_month", REVENUE_TREND_MONTH_SQL, "year month", "revenue"),
+        _figures("top_products", TOP_PRODUCTS_SQL, "product_description", "total_quantity", "total_revenue"),
+        _figures("city_sales", CITY_SALES_SQL, "city", "revenue"),
+        _figures("avg_delivery_days", AVG_DELIVERY_DAYS_SQL, "", "avg_delivery_days"),
+        _figures("inventory_turnover", INVENTORY_TURNOVER_SQL, "", "turnover_ratio"),
+        _figures("seasonal_demand", SEASONAL_DEMAND_SQL, "month", "revenue"),
+        _figures("customer_segments", CUSTOMER_SEGMENTS_SQL, "segment", "count"),
+        _figures("customer_lifetime_value", CUSTOMER_LIFETIME_VALUE_SQL, "", "clv"),
+        _figures("market_basket", MARKET_BASKET_SQL, "item_a item_b", "frequency"),
+        _figures("sales_channel_revenue", SALES_CHANNEL_REVENUE_SQL, "source_channel", "revenue"),
+        _figures("inventory_status", INVENTORY_STATUS_SQL, "product_description", "current_stock"),
+        _figures("lineage_stats", LINEAGE_STATS_SQL, "name", "count"),
+    ]
+)

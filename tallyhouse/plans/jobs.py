@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import analytics as N
 from tallyhouse.operators import audits as A
+from tallyhouse.operators import insight as I
+from tallyhouse.operators import cleanse as C
 from tallyhouse.operators import reports as R
 from tallyhouse.operators import scd as S
 from tallyhouse.operators import star as G
+from tallyhouse.plans.dashboard import StoredLake, dashboard_figures, lineage_tables
 from tallyhouse.plans.layers import Lakehouse, Options
 from tallyhouse.plans.pipeline import LakePaths, refresh_views, store_batch
 from tallyhouse.schemas import DATE_PARTS, FEEDS
@@ -295,34 +298,9 @@ def unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # audits ------------------------------------------------------------------
 
-def _lineage_tables(lake: Lakehouse) -> list[tuple[str, str, DataFrame]]:
-    landing_names = {"web": "Online Retail", "pos": "POS Billing", "warehouse": "Warehouse", "shipments": "Shipments"}
-    bronze_names = {"web": "Retail", "pos": "POS", "warehouse": "WH", "shipments": "Ship"}
-    silver = {
-        "web": lake.silver_online,
-        "pos": lake.silver_pos,
-        "warehouse": lake.silver_warehouse,
-        "shipments": lake.silver_shipments,
-    }
-    tables: list[tuple[str, str, DataFrame]] = []
-    for feed, label in landing_names.items():
-        tables.append(("Landing", f"{label} (Landing)", lake.landing(feed).select("landing_file", "line_no").distinct()))
-    for feed, label in bronze_names.items():
-        tables.append(("Bronze", f"{label} (Bronze)", lake.bronze(feed)))
-    for feed, label in bronze_names.items():
-        tables.append(("Silver", f"{label} (Silver)", silver[feed]))
-    tables += [
-        ("Gold", "dim_product (Gold)", lake.dim_product),
-        ("Gold", "dim_customer (Gold)", lake.dim_customer),
-        ("Gold", "fact_sales (Gold)", lake.fact_sales),
-        ("Gold", "fact_inventory (Gold)", lake.fact_inventory),
-    ]
-    return tables
-
-
 def lineage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per table and layer, landing to gold."""
-    return A.row_counts(_lineage_tables(_lake(spark, data_dir)))
+    return A.row_counts(lineage_tables(_lake(spark, data_dir)))
 
 
 def lineage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,6 +431,29 @@ def resume_after_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_after_offsets(lines, offsets)
 
 
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month and channel as known when the month closed, against today's."""
+    lake = _lake(spark, data_dir)
+    closed = C.clean_online(I.landed_by_month_close(lake.silver_rows("web"), "InvoiceDate")).unionByName(
+        C.clean_pos(I.landed_by_month_close(lake.silver_rows("pos"), "BillDate"))
+    )
+    return I.month_restatement(closed, lake.silver_plan("web").unionByName(lake.silver_plan("pos")))
+
+
+def warehouse_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock from warehouse movements against the web shop's initial stock level, per product description."""
+    lake = _lake(spark, data_dir)
+    return I.stock_reconciliation(lake.fact_inventory, lake.silver_rows("web"), lake.dim_product)
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per person over sales, returns and shipments of both channels."""
+    lake = _lake(spark, data_dir)
+    sightings = S.customer_observations(lake.silver_online_feed_city, lake.silver_pos, normalize_city=True)
+    homes = S.build_dim_customer(sightings)
+    return I.customer_profiles(lake.fact_sales, lake.fact_shipments, lake.dim_customer, lake.dim_product, homes)
+
+
 # stored tables -------------------------------------------------------------
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,6 +471,21 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.view_row_counts(spark, names)
 
 
+def stored_lake_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lake once, then serve every dashboard figure from its tables."""
+    paths = LakePaths(scratch_dir(spark, "lakehouse"))
+    store_batch(spark, data_dir, paths)
+    return dashboard_figures(StoredLake(spark, paths, data_dir))
+
+
+def stock_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock per warehouse, product and day, stored partitioned by date."""
+    levels = I.stock_levels(_lake(spark, data_dir).silver_warehouse)
+    path = os.path.join(scratch_dir(spark, "stock-levels"), "stock_level_daily")
+    T.write_partitioned(levels, path, ["stock_date"], mode="overwrite")
+    return T.read_table(spark, path, schema=levels.schema).select(*levels.columns)
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and exact revenue per sale date and channel, the batch form of the revenue stream."""
     lake = _lake(spark, data_dir)

@@ -155,3 +155,26 @@ SILVER_DDL = {
     ),
 }
 SILVER_DDL["pos"] = SILVER_DDL["web"]
+
+# Spark DDL of the gold tables that reports read.
+GOLD_DDL = {
+    "dim_product": "product_key long, product_id string, product_description string, source_system string",
+    "dim_customer": (
+        "customer_key long, customer_id string, city string, country string, source string, "
+        "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+    ),
+    "fact_sales": (
+        "sales_key string, invoice_id string, customer_key long, product_key long, date_key int, quantity int, "
+        "unit_price double, cost_price double, total_amount double, source_channel string, is_cancelled boolean, "
+        "city string, year int, month int, day int"
+    ),
+    "fact_inventory": (
+        "log_id string, product_key long, date_key int, movement_type string, qty_change int, warehouse_id string, "
+        "supplier string, weight_kg double, year int, month int, day int"
+    ),
+    "fact_shipments": (
+        "invoice_id string, customer_key long, date_key int, ship_timestamp timestamp_ntz, "
+        "delivery_timestamp timestamp_ntz, delivery_days long, city string, country string, year int, month int, day int"
+    ),
+    "kpi_summary": "total_revenue double, total_orders long, total_customers long",
+}
