@@ -3,8 +3,10 @@
 import random
 import tempfile
 from collections import Counter
+from itertools import product
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +127,34 @@ def test_language_model_base_is_exact_and_beaten_on_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) - 0.01 * sum(r.n_tokens for r in held)
 
 
+def test_language_model_scores_depend_on_word_order(spark):
+    rhyme = "ban bert fon dall gus kis"
+    shuffled = "kis fon ban gus bert dall"
+    got = {r.id: r for r in pitman_yor.text_scores(frame(spark, [rhyme, shuffled, *[rhyme] * 30, *made_up_texts(30)]), F.col("id") > 1).collect()}
+    assert got[0].base_score == pytest.approx(got[1].base_score)
+    assert got[0].score > got[1].score + 2
+
+
+def test_language_model_probabilities_of_all_texts_add_up_to_one(spark):
+    every = [" ".join(words) for n in range(7) for words in product("abc", repeat=n)]
+    learnt = ["a b", "a b c", "c", "b", "a b a", ""] * 20
+    got = pitman_yor.text_scores(frame(spark, [*every, *learnt]), F.col("id") >= len(every)).where(F.col("id") < len(every)).collect()
+    assert len(got) == len(every)
+    assert 0.95 < sum(10**r.score for r in got) <= 1.0
+
+
+def test_table_draws_agree_where_the_limit_takes_over():
+    seating, random = pitman_yor.Seating(0.6), np.random.default_rng(1)
+    for chance in (0.001, 0.05, 0.5):
+        means = []
+        for customers in (255, 256):
+            tables = np.ones(4000, dtype=np.int64)
+            for _ in range(12):
+                tables = seating.draw(np.full(4000, customers), tables, 499 + tables, np.full(4000, chance), random)
+            means.append(tables.mean())
+        assert means[0] == pytest.approx(means[1], rel=0.06)
+
+
 def test_spelling_probabilities_add_up_to_one():
     words = ["ab", "abb", "ba", "b"]
     grams = Counter(p[i : i + 5] for w in words for p in ["\n\n\n\n" + w + "\n"] for i in range(len(p) - 4))
