@@ -33,7 +33,7 @@ def near_duplicates(
 ) -> DataFrame:
     """Links of cosine ``threshold`` or more: ``id``, ``n_links``, ``component`` for every row with an id.
 
-    Equal vectors are compared once.  The upper splits of each tree are fitted on
+    Equal vectors are compared once, and all at length 1.  The upper splits of each tree are fitted on
     a sample of 256 rows per node, every row is routed through them, and each
     task splits its node further and compares whole leaves.  Verified links are
     united into components (named by their smallest id).  Links are then counted
@@ -49,12 +49,12 @@ def near_duplicates(
     total = distinct.count()
     depth = max(0, math.ceil(math.log2(max(total, 1) / group_rows)))
     sample = distinct.where(F.pmod(F.xxhash64("first_id"), F.lit(max(total, 1))) < 256 << depth).select("vector")
-    fitted_on = np.stack(sample.toPandas()["vector"]) if depth else np.empty((0, 1))
+    fitted_on = _units(sample.toPandas()["vector"]) if depth else np.empty((0, 1))
     forest = [grow(fitted_on, depth, spill, seed) for seed in range(trees)]
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = np.stack(batch["vector"].to_numpy()) if len(batch) else np.empty((0, 1))
+            rows = _units(batch["vector"]) if len(batch) else np.empty((0, 1))
             for number, tree in enumerate(forest):
                 at, leaves = tree.leaves(rows)
                 yield pd.DataFrame({"tree": number, "leaf": leaves, "first_id": batch["first_id"].to_numpy()[at], "vector": batch["vector"].to_numpy()[at]})

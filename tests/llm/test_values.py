@@ -91,6 +91,12 @@ def test_vectors_equal_brute_force(spark):
     assert hits >= 0.95 * 5 * len(range(0, len(rows), 10))
 
 
+def test_vectors_of_one_direction_link_at_any_length(spark):
+    around = 1 + np.random.default_rng(3).standard_normal((600, 32))  # the mean is far from zero
+    got = {r.id: r for r in vectors.near_duplicates(table(spark, [*around, *around / 16]), threshold=0.99, group_rows=32).collect()}
+    assert all(got[i].n_links == got[i + 600].n_links == 1 and got[i + 600].component == i for i in range(600))
+
+
 def test_no_vectors(spark):
     none = table(spark, [None]).limit(0)
     assert vectors.near_duplicates(none).count() == 0
