@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import comparison_groups, connected_components, star_edges, stored
-from tallyhouse.llm.forest import grow, small_leaves, usable_vectors
+from tallyhouse.llm.forest import Tree, grow, small_leaves, usable_vectors
 
 COMPARED_ROWS = 2048
+MEASURED_ROWS = 2048  # about so many vectors are compared with all others to measure the links found
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -22,12 +23,39 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def linked_share(rows: DataFrame, total: int, threshold: float) -> float:
+    """Share of true links that ``component`` holds together, for a fixed set of vectors compared with all ``rows``.
+
+    Every vector with links counts the same, however many it has.
+    """
+    some = rows.where(F.pmod(F.xxhash64("first_id"), F.lit(max(total, 1))) < MEASURED_ROWS).select("first_id", "vector", "component").toPandas()
+    if some.empty:
+        return 1.0
+    queries, ids, components = _units(some["vector"]), some["first_id"].to_numpy(), some["component"].to_numpy()
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        links, found = np.zeros(len(ids), dtype=np.int64), np.zeros(len(ids), dtype=np.int64)
+        for batch in batches:
+            for first in range(0, len(batch), COMPARED_ROWS):
+                part = batch.iloc[first : first + COMPARED_ROWS]
+                linked = (_units(part["vector"]) @ queries.T >= threshold) & (part["first_id"].to_numpy()[:, None] != ids)
+                links += linked.sum(axis=0)
+                found += (linked & (part["component"].to_numpy()[:, None] == components)).sum(axis=0)
+        yield pd.DataFrame({"query": ids, "links": links, "found": found})
+
+    counted = rows.select("first_id", "vector", "component").mapInPandas(compare, "query long, links long, found long")
+    each = counted.groupBy("query").agg(F.sum("links").alias("links"), F.sum("found").alias("found"))
+    share = each.where("links > 0").agg(F.avg(F.col("found") / F.col("links"))).first()[0]
+    return 1.0 if share is None else share
+
+
 def near_duplicates(
     table: DataFrame,
     threshold: float = 0.9,
     trees: int = 12,
     spill: float = 0.05,
     group_rows: int = 16384,
+    recall: float = 0.99,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -36,7 +64,9 @@ def near_duplicates(
     Equal vectors are compared once, and all at length 1.  The upper splits of each tree are fitted on
     a sample of 256 rows per node, every row is routed through them, and each
     task splits its node further and compares whole leaves.  Verified links are
-    united into components (named by their smallest id).  Links are then counted
+    united into components (named by their smallest id).  So many more ``trees``
+    follow each time until the components hold the share ``recall`` of the links
+    of some vectors, measured by brute force on the whole table.  Links are then counted
     by comparing each component completely, so no pair is counted twice and none
     inside a component is missed.
 
@@ -50,14 +80,16 @@ def near_duplicates(
     depth = max(0, math.ceil(math.log2(max(total, 1) / group_rows)))
     sample = distinct.where(F.pmod(F.xxhash64("first_id"), F.lit(max(total, 1))) < 256 << depth).select("vector")
     fitted_on = _units(sample.toPandas()["vector"]) if depth else np.empty((0, 1))
-    forest = [grow(fitted_on, depth, spill, seed) for seed in range(trees)]
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = _units(batch["vector"]) if len(batch) else np.empty((0, 1))
-            for number, tree in enumerate(forest):
-                at, leaves = tree.leaves(rows)
-                yield pd.DataFrame({"tree": number, "leaf": leaves, "first_id": batch["first_id"].to_numpy()[at], "vector": batch["vector"].to_numpy()[at]})
+    def router(forest: list[Tree]):
+        def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                rows = _units(batch["vector"]) if len(batch) else np.empty((0, 1))
+                for tree in forest:
+                    at, leaves = tree.leaves(rows)
+                    yield pd.DataFrame({"tree": tree.seed, "leaf": leaves, "first_id": batch["first_id"].to_numpy()[at], "vector": batch["vector"].to_numpy()[at]})
+
+        return route
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         units, ids = _units(group["vector"]), group["first_id"].to_numpy()
@@ -68,8 +100,16 @@ def near_duplicates(
         return pd.DataFrame(np.concatenate(edges), columns=["a", "b"])
 
     width = "tree int, leaf long, first_id long, vector array<double>"
-    links = distinct.select("first_id", "vector").mapInPandas(route, width).groupBy("tree", "leaf").applyInPandas(link, "a long, b long")
-    found = stored(connected_components(links), "vector-components")
+    found, grown = None, 0
+    while True:
+        forest = [grow(fitted_on, depth, spill, seed) for seed in range(grown, grown + trees)]
+        grown += trees
+        links = distinct.select("first_id", "vector").mapInPandas(router(forest), width).groupBy("tree", "leaf").applyInPandas(link, "a long, b long")
+        known = links if found is None else links.union(found.select("node", "component"))
+        found = stored(connected_components(known), "vector-components")
+        united = distinct.join(found, F.col("first_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "first_id"))
+        if total <= COMPARED_ROWS and not depth or linked_share(united, total, threshold) >= recall:
+            break
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         units, part, parts = _units(group["vector"]), group["part"].to_numpy(), group["parts"].to_numpy()

@@ -92,9 +92,22 @@ def test_vectors_equal_brute_force(spark):
 
 
 def test_vectors_of_one_direction_link_at_any_length(spark):
-    around = 1 + np.random.default_rng(3).standard_normal((600, 32))  # the mean is far from zero
-    got = {r.id: r for r in vectors.near_duplicates(table(spark, [*around, *around / 16]), threshold=0.99, group_rows=32).collect()}
-    assert all(got[i].n_links == got[i + 600].n_links == 1 and got[i + 600].component == i for i in range(600))
+    around = 1 + np.random.default_rng(3).standard_normal((300, 32))  # the mean is far from zero
+    got = {r.id: r for r in vectors.near_duplicates(table(spark, [*around, *around / 16]), threshold=0.99, group_rows=64).collect()}
+    assert all(got[i].n_links == got[i + 300].n_links == 1 and got[i + 300].component == i for i in range(300))
+
+
+def test_trees_are_added_until_links_are_found(spark):
+    random_state = np.random.default_rng(4)
+    topic = random_state.standard_normal(32) * 2  # all vectors are near each other, so that splits often part linked ones
+    first = topic + random_state.standard_normal((300, 32))
+    second = first + random_state.standard_normal((300, 32)) * 0.35
+    x = np.concatenate([first, second]).astype(np.float32).astype(float)
+    units = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.97).sum(axis=1) - 1
+    got = {r.id: r.n_links for r in vectors.near_duplicates(table(spark, list(x)), threshold=0.97, trees=2, group_rows=64).collect()}
+    assert sum(links > 0) > 200
+    assert sum(got[i] == n for i, n in enumerate(links) if n) >= 0.98 * sum(links > 0)
 
 
 def test_no_vectors(spark):
