@@ -135,19 +135,40 @@ def _email(text: str, key: bytes) -> str:
     return permute_characters(name, key, f"email {domain.lower()}") + "@" + domain
 
 
+#: Characters of an account number, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of their country's length, in groups of four or without spaces; then those of any other length."""
+    fixed = [
+        rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+        for length, countries in IBAN_LENGTHS.items()
+    ]
+    return "|".join([*fixed, r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"])
+
+
 #: Formats in order of precedence: pattern and pseudonym; a pseudonym of None means that the value is not valid.
 FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
-    "iban": (r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
+    "iban": (_iban_pattern(), _iban),
     "card": (r"\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19}", _card),
-    "phone": (r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}", _phone),
+    "phone": (r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}", _phone),
     "social_security": (r"\d{3}-\d{2}-\d{4}", _social_security),
     "address": (r"\d{1,3}(?:\.\d{1,3}){3}", _address),
     "date": (r"\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4}", _date),
 }
 
 
-_FORMATS = [(kind, re.compile(rf"(?<![\w.+-])(?:{pattern})(?![\w-]|\.\d)"), pseudonym) for kind, (pattern, pseudonym) in FORMATS.items()]
+_END = {"date": r"(?:(?=[Tt]\d\d)|(?![\w-]|\.\d))"}  # a time may follow a date
+_FORMATS = [
+    (kind, re.compile(rf"(?<![\w.+-])(?:{pattern})" + _END.get(kind, r"(?![\w-]|\.\d)")), pseudonym) for kind, (pattern, pseudonym) in FORMATS.items()
+]
 _HINT = re.compile(r"\d[\d .()/-]{5}|@")
 
 

@@ -66,6 +66,20 @@ def table(spark, rows):
     return spark.createDataFrame(values, "vec_id long, embedding array<float>, component string")
 
 
+def test_pseudonyms_next_to_times_and_words():
+    # Made-up values; the account number is a published example.
+    cases = {
+        "date": ("born 1985-03-12T10:00:00Z", "1985-03-12", "T10:00:00Z"),
+        "iban": ("AT61 1904 3002 3457 3201 BIC", "AT61 1904 3002 3457 3201", " BIC"),
+        "phone": ("call 555 123 4567 now", "555 123 4567", " now"),
+    }
+    for kind, (text, value, rest) in cases.items():
+        made, spans = personal.pseudonymise(text, KEY)
+        assert [s[0] for s in spans] == [kind] and value not in made and made.endswith(rest) and len(made) == len(text)
+    made, spans = personal.pseudonymise("AT61 1904 3002 3457 3201 EUR", KEY)
+    assert len(spans) == 1 and made.endswith(" EUR")
+
+
 def test_vectors_equal_brute_force(spark):
     random_state = np.random.default_rng(2)
     centres = random_state.standard_normal((60, 16))
