@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, licences, lines, mixing, personal, pitman_yor, quality, simhash, vectors
+from tallyhouse.llm import alignment, bpe, grammar, licences, lines, mixing, personal, pitman_yor, quality, simhash, vectors
+from tallyhouse.session import scratch_dir
 
 #: Sources take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
+#: Marks the end of a document in token files.
+END_ID = 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,12 +29,17 @@ def id_remainder(id_column: str, divisor: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % divisor
 
 
-def rank_file(folder: str | None = None) -> bytes:
-    """Content of the 50k byte-level rank file in a tokenizer folder, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a file in a tokenizer folder, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
+def rank_file(folder: str | None = None) -> bytes:
+    """Content of the 50k byte-level rank file."""
+    return tokenizer_file("byte_bpe_50k.tiktoken", folder)
+
+
 def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the boilerplate lines of its source: doc_id, source, text."""
     return lines.drop_boilerplate(_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
@@ -59,7 +67,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = _table(spark, data_dir, "documents").select("doc_id", bpe.encoded(F.col("text"), rank_file(), with_bytes=True).alias("tokens"))
     return tokens.select(
         "doc_id",
-        F.size("tokens.ids").alias("n_tokens"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("tokens.bytes", 256).alias("decoded_sha256"),
     )
@@ -103,3 +111,20 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         F.col("id").alias("doc_id"), (id_remainder("id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as grammar-compressed token files, read these back: place, size and checksum of each."""
+    path = scratch_dir(spark, "token-files")
+    grammar.write_tokens(_table(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), END_ID)
+    return grammar.read_tokens(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups, links and corpus-wide pair counts of every document under the 50k byte-level and the 32k piece model."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = alignment.align_tokenizers(_table(spark, data_dir, "documents"), *files, groups=digest)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
