@@ -63,7 +63,7 @@ def read_partitions(
     however many the table has.
     """
     if any(isinstance(v, str) for vals in values for v in vals):
-        return read_table(spark, path).filter(_partition_filter(values, partition_cols))
+        return read_table(spark, path).filter(partition_filter(values, partition_cols))
     names = ["/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_cols, vals)) for vals in values]
     folders = [f"{path}/{n}" for n in names if path_exists(spark, f"{path}/{n}")]
     reader = spark.read.option("basePath", path)
@@ -114,7 +114,7 @@ def _partition_key(partition_cols: Sequence[str]) -> Column:
     return F.concat_ws("\u0001", *parts)
 
 
-def _partition_filter(values: list[tuple], partition_cols: Sequence[str]) -> Column:
+def partition_filter(values: list[tuple], partition_cols: Sequence[str]) -> Column:
     """Rows of the listed partitions.
 
     One ``IN`` over a rendering of the partition columns: it references
@@ -143,6 +143,7 @@ def upsert(
     resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     key_fixes_partition: bool = False,
     match_partitions: bool = False,
+    noted: bool = False,
 ) -> bool:
     """Keyed upsert of ``source`` into the table at ``path``.
 
@@ -155,7 +156,9 @@ def upsert(
     function of the key (for example a key containing the event time), which
     skips the search for moved keys.  ``match_partitions`` matches a key only
     within its own partition, so a key whose date moved is kept in both (the
-    behaviour of a merge that also matches on the date columns).  The table is
+    behaviour of a merge that also matches on the date columns).  ``noted`` keeps
+    a note of the partitions while they are replaced, so that a run that dies
+    in between can be followed up (see :func:`interrupted_partitions`).  The table is
     created when absent; an empty source changes nothing.  Returns whether
     anything was written.
     """
@@ -182,21 +185,46 @@ def upsert(
         return False
     old = read_partitions(spark, path, parts, partition_cols).select(*columns)
     merged = resolve(old, source).select(*columns)
+    note = spark.createDataFrame(parts, touched.schema) if noted else None
+    if noted:
+        replace_table(note.coalesce(1), f"{path}/{_NOTE}")
     if key_fixes_partition:
         # No key leaves its partition, so none ends empty.
-        _overwrite_partitions(merged, path, partition_cols)
+        overwrite_partitions(merged, path, partition_cols)
+        if noted:
+            replace_table(note.limit(0), f"{path}/{_NOTE}")
         return True
     staged = merged.checkpoint(eager=True)
     written = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
     if written:
-        _overwrite_partitions(staged, path, partition_cols)
+        overwrite_partitions(staged, path, partition_cols)
     emptied = [p for p in parts if p not in written]
     if emptied:
         clear_partitions(spark, path, staged.schema, partition_cols, emptied)
+    if noted:
+        replace_table(note.limit(0), f"{path}/{_NOTE}")
     return True
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+#: Folder inside a table, skipped by its readers, that lists the partitions being replaced.
+_NOTE = "_replacing"
+
+
+def interrupted_partitions(spark: SparkSession, path: str, partition_cols: Sequence[str] = DATE_PARTS) -> list[tuple]:
+    """Partitions that a noted upsert was replacing when it died; any of them may be missing."""
+    note = f"{path}/{_NOTE}"
+    if not has_data(spark, note):
+        return []
+    ddl = ", ".join(f"{c} int" for c in partition_cols)
+    return [tuple(r) for r in read_table(spark, note, schema=ddl).collect()]
+
+
+def forget_interruption(spark: SparkSession, path: str, partition_cols: Sequence[str] = DATE_PARTS) -> None:
+    """Say that interrupted partitions are whole again."""
+    replace_table(spark.createDataFrame([], ", ".join(f"{c} int" for c in partition_cols)), f"{path}/{_NOTE}")
+
+
+def overwrite_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace exactly the partitions that ``rows`` hold."""
     (
         rows.hint("rebalance", *partition_cols)
@@ -214,6 +242,8 @@ def clear_partitions(spark: SparkSession, path: str, schema, partition_cols: Seq
     ``INSERT OVERWRITE`` per partition; Spark deletes that partition's files.
     Dropping the external table afterwards leaves the data alone.
     """
+    if not values:
+        return
     name = f"_tallyhouse_clear_{uuid.uuid4().hex[:12]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     data_cols = [f for f in schema.fields if f.name not in partition_cols]
@@ -287,7 +317,7 @@ def compact_table(
     parts = [tuple(r) for r in picked.select(*partition_cols).collect()]
     if not parts:
         return []
-    rows = read_table(spark, path).filter(_partition_filter(parts, partition_cols))
+    rows = read_table(spark, path).filter(partition_filter(parts, partition_cols))
     staged = rows.checkpoint(eager=True)
     total = int(picked.agg(F.sum("_files")).first()[0])
     piece = F.pmod(F.xxhash64(*[c for c in staged.columns if c not in partition_cols]), F.col("_files"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import exact_money_sum
-from tallyhouse.sources.tables import _partition_filter, read_table, upsert
+from tallyhouse.sources.tables import partition_filter, read_table, upsert
 from tallyhouse.streaming.ingest import IngestPaths, start_ingest
 
 
@@ -32,7 +32,7 @@ def refresh_daily_revenue(spark: SparkSession, new_sales: DataFrame, silver_path
     days = [tuple(r) for r in new_sales.select("year", "month", "day").distinct().collect()]
     if not days:
         return
-    silver = read_table(spark, silver_path).filter(_partition_filter(days, ["year", "month", "day"]))
+    silver = read_table(spark, silver_path).filter(partition_filter(days, ["year", "month", "day"]))
     figures = daily_revenue(silver).checkpoint(eager=True)
     upsert(spark, revenue_path, figures, ["sale_date", "source_channel"], ["source_channel"], key_fixes_partition=True)
 
