@@ -69,6 +69,8 @@ def read_partitions(
     reader = spark.read.option("basePath", path)
     if schema:
         reader = reader.schema(schema)
+        if not folders:
+            return spark.createDataFrame([], schema)
     if not folders:
         return reader.parquet(path).limit(0)
     return reader.parquet(*folders)
@@ -144,6 +146,7 @@ def upsert(
     key_fixes_partition: bool = False,
     match_partitions: bool = False,
     noted: bool = False,
+    moved_dates: Callable[[DataFrame], DataFrame] | None = None,
 ) -> bool:
     """Keyed upsert of ``source`` into the table at ``path``.
 
@@ -158,7 +161,9 @@ def upsert(
     within its own partition, so a key whose date moved is kept in both (the
     behaviour of a merge that also matches on the date columns).  ``noted`` keeps
     a note of the partitions while they are replaced, so that a run that dies
-    in between can be followed up (see :func:`interrupted_partitions`).  The table is
+    in between can be followed up (see :func:`interrupted_partitions`).
+    ``moved_dates`` gives the partitions that may hold rows of the source's keys,
+    in place of a search through the keys of the whole table.  The table is
     created when absent; an empty source changes nothing.  Returns whether
     anything was written.
     """
@@ -174,7 +179,9 @@ def upsert(
         staged = resolve(source.limit(0), source)
         write_partitioned(staged.select(*columns), path, partition_cols, mode="overwrite")
         return True
-    if not key_fixes_partition:
+    if moved_dates:
+        touched = touched.unionByName(moved_dates(source))
+    elif not key_fixes_partition:
         target = read_table(spark, path)
         keys_df = source.select(*keys).distinct().alias("s")
         moved = target.select(*keys, *partition_cols).alias("t").join(keys_df, _null_safe(keys, "t", "s"), "left_semi")
