@@ -70,6 +70,16 @@ def split_event_time(feed_df: DataFrame, feed: Feed | str, dedup_lines: bool = T
     return BronzeSplit(rows, rejects)
 
 
+def line_times(feed_df: DataFrame, feed: Feed | str) -> DataFrame:
+    """When each distinct landing line landed and happened: ``landing_file, line_no, landed_at, event_time``.
+
+    For counts and delays: a line that fails has a NULL ``event_time``.  Copies of a line
+    are verbatim, so these few columns tell lines apart and no text is shuffled.
+    """
+    feed = _resolve(feed)
+    return with_event_time(feed_df, feed).select("landing_file", "line_no", "landed_at", F.col(_PARSED).alias("event_time")).distinct()
+
+
 def to_bronze(feed_df: DataFrame, feed: Feed | str) -> DataFrame:
     """Bronze rows of a feed (see :func:`split_event_time`)."""
     return split_event_time(feed_df, feed).rows

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import audits as A
 from tallyhouse.operators import reports as R
+from tallyhouse.operators.bronze import line_times
 from tallyhouse.plans.pipeline import LakePaths
 from tallyhouse.schemas import FEEDS, GOLD_DDL, SILVER_DDL
 from tallyhouse.sources.feeds import read_feed_table
@@ -37,6 +38,11 @@ class StoredLake:
         path = self.paths.bronze(feed)
         return read_table(self.spark, path) if has_data(self.spark, path) else None
 
+    counted_bronze = bronze
+
+    def line_times(self, feed: str) -> DataFrame:
+        return line_times(self.landing(feed), feed)
+
     def silver(self, feed: str) -> DataFrame:
         return read_table(self.spark, self.paths.silver(feed), schema=SILVER_DDL[feed])
 
@@ -62,10 +68,10 @@ def lineage_tables(lake) -> list[tuple[str, str, DataFrame | None]]:
     stored_names = {"web": "Retail", "pos": "POS", "warehouse": "WH", "shipments": "Ship"}
     silver = dict(zip(FEEDS, (lake.silver_online, lake.silver_pos, lake.silver_warehouse, lake.silver_shipments)))
     tables = [
-        ("Landing", f"{label} (Landing)", lake.landing(feed).select("landing_file", "line_no").distinct())
+        ("Landing", f"{label} (Landing)", lake.line_times(feed))
         for feed, label in landing_names.items()
     ]
-    tables += [("Bronze", f"{label} (Bronze)", lake.bronze(feed)) for feed, label in stored_names.items()]
+    tables += [("Bronze", f"{label} (Bronze)", lake.counted_bronze(feed)) for feed, label in stored_names.items()]
     tables += [("Silver", f"{label} (Silver)", silver[feed]) for feed, label in stored_names.items()]
     gold = ("dim_product", "dim_customer", "fact_sales", "fact_inventory")
     return tables + [("Gold", f"{name} (Gold)", getattr(lake, name)) for name in gold]

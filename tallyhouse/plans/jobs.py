@@ -358,8 +358,8 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return A.feed_quality(
         {n: lake.landing(n) for n in names},
-        {n: lake.rejects(n) for n in names},
-        {n: lake.bronze(n) for n in names},
+        {n: lake.line_times(n).where("event_time IS NULL") for n in names},
+        {n: lake.counted_bronze(n) for n in names},
         silver,
     )
 
@@ -367,7 +367,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness of landing lines per feed."""
     lake = _lake(spark, data_dir)
-    return A.late_arrival({n: (lake.bronze(n), f.event_time) for n, f in FEEDS.items()})
+    return A.late_arrival({n: lake.counted_bronze(n) for n in FEEDS})
 
 
 # analytics ---------------------------------------------------------------

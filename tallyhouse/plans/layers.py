@@ -86,6 +86,13 @@ class Lakehouse:
     def rejects(self, feed: str) -> DataFrame:
         return self.bronze_split(feed).rejects
 
+    def line_times(self, feed: str) -> DataFrame:
+        return B.line_times(self.landing(feed), FEEDS[feed])
+
+    def counted_bronze(self, feed: str) -> DataFrame:
+        """As many rows as bronze, without its text columns."""
+        return self.line_times(feed).where("event_time IS NOT NULL")
+
     # silver --------------------------------------------------------------
     def silver_rows(self, feed: str) -> DataFrame:
         """Event-time-parsed lines for silver.
