@@ -19,6 +19,7 @@ from tallyhouse.operators import analytics as N
 from tallyhouse.operators import audits as A
 from tallyhouse.operators import insight as I
 from tallyhouse.operators import cleanse as C
+from tallyhouse.operators import forecast
 from tallyhouse.operators import reports as R
 from tallyhouse.operators import scd as S
 from tallyhouse.operators import star as G
@@ -454,6 +455,12 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.customer_profiles(lake.fact_sales, lake.fact_shipments, lake.dim_customer, lake.dim_product, homes)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's expected quantity and revenue of every product."""
+    lake = _lake(spark, data_dir)
+    return forecast.demand_forecast(lake.fact_sales, lake.dim_product)
+
+
 # stored tables -------------------------------------------------------------
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
