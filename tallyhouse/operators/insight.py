@@ -1,4 +1,4 @@
-"""Stock history, month-close comparison, stock reconciliation and customer profiles."""
+"""Stock history and age, month-close comparison, stock reconciliation and customer profiles."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import cents, upper_trim
-from tallyhouse.schemas import UNKNOWN_CUSTOMER_KEY
+from tallyhouse.operators.dedup import dedup_smallest
+from tallyhouse.schemas import SALES_KEY, UNKNOWN_CUSTOMER_KEY
 
 
 def signed_quantity() -> Column:
@@ -42,6 +43,69 @@ def stock_levels(warehouse: DataFrame) -> DataFrame:
     )
 
 
+def stock_ageing(warehouse: DataFrame) -> DataFrame:
+    """Receipts of which something is still in stock, first in, first out per warehouse and product.
+
+    The issues of a pair use up its receipts from the earliest on.  Receipts
+    are summed per day first, and a running sum over the days finds the day the
+    issues reach to; only receipts from that day on are put in order, each day
+    for itself.
+    """
+    pair = ["warehouse_id", "product_id"]
+    moves = warehouse.withColumn("received_qty", signed_quantity()).withColumn("_day", F.to_date("log_timestamp"))
+    last = warehouse.agg(F.to_date(F.max("log_timestamp"))).scalar()
+    incoming = F.when(F.col("received_qty") > 0, F.col("received_qty")).otherwise(0)
+    daily = moves.groupBy(*pair, "_day").agg(F.sum(incoming).alias("_in"), F.sum(incoming - F.col("received_qty")).alias("_out"))
+    days = Window.partitionBy(*pair)
+    until = F.sum("_in").over(days.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    left = (
+        daily.select(*[F.col(c).alias("_" + c) for c in pair], F.col("_day").alias("_left_day"), (until - F.sum("_out").over(days)).alias("_left"), "_in")
+        .where((F.col("_left") > 0) & (F.col("_in") > 0))
+    )
+    same = F.col("warehouse_id").eqNullSafe(F.col("_warehouse_id")) & (F.col("product_id") == F.col("_product_id")) & (F.col("_day") == F.col("_left_day"))
+    in_turn = Window.partitionBy(*pair, "_day").orderBy("log_timestamp", F.col("log_id").asc_nulls_last())
+    received = F.sum("received_qty").over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        moves.where("received_qty > 0")
+        .join(left, same)
+        .withColumn("remaining_qty", F.least(F.col("received_qty"), F.col("_left") - F.col("_in") + received))
+        .where("remaining_qty > 0")
+        .select(
+            "log_id", *pair, "batch_id", F.col("log_timestamp").alias("received_at"), "received_qty", "remaining_qty",
+            F.datediff(last, F.col("_day")).alias("age_days"),
+        )
+    )
+
+
+def match_cancellations(web_lines: DataFrame) -> DataFrame:
+    """Pair each cancelled web line with the order line it undoes; what stands keeps its amount.
+
+    ``web_lines`` are conformed lines before deduplication.  A line and its
+    cancellation share invoice, product and absolute quantity; the first
+    cancels the first, and so on.  One shuffle on invoice and product serves
+    the deduplication and both windows.
+    """
+    rows = dedup_smallest(web_lines.repartition("invoice_id", "product_id"), [*SALES_KEY, "is_cancelled"])
+    group = ["invoice_id", "product_id", "_size"]
+    turn = Window.partitionBy(*group, "is_cancelled").orderBy("order_timestamp", "quantity")
+    ranked = rows.withColumn("_size", F.abs(F.col("quantity").cast("long"))).withColumn("_turn", F.row_number().over(turn))
+    two = Window.partitionBy(*group, "_turn")
+    cancelled = F.col("is_cancelled")
+    other = F.when(cancelled, F.max(F.when(~cancelled, F.col("order_timestamp"))).over(two)).otherwise(
+        F.max(F.when(cancelled, F.col("order_timestamp"))).over(two)
+    )
+    paired = F.col("matched_at").isNotNull()
+    status = F.when(cancelled, F.when(paired, "cancels").otherwise("stray")).otherwise(F.when(paired, "undone").otherwise("stands"))
+    return (
+        ranked.withColumn("matched_at", other)
+        .withColumn("status", status)
+        .select(
+            *SALES_KEY, "is_cancelled", "status", "matched_at",
+            F.when(F.col("status") == "stands", F.col("total_amount")).otherwise(0.0).alias("net_amount"),
+        )
+    )
+
+
 def landed_by_month_close(rows: DataFrame, event_time: str) -> DataFrame:
     """Lines that had landed before the month of their event time was over."""
     next_month = F.add_months(F.trunc(event_time, "month"), 1).cast("timestamp_ntz")

@@ -686,6 +686,47 @@ LEFT JOIN (SELECT c.customer_id, avg(f.delivery_days) AS days FROM fact_shipment
     """persons AS (SELECT c.customer_id, f.* FROM fact_sales f JOIN dim_customer c USING (customer_key) WHERE c.customer_id <> 'Unknown')""",
 )
 
+CUSTOMER_COHORTS_SQL = _with(
+    """SELECT make_date(CAST(c.cohort // 12 AS INTEGER), CAST(c.cohort % 12 + 1 AS INTEGER), 1) AS cohort_month, CAST(m.month - c.cohort AS INTEGER) AS months_since,
+       c.customers, count(DISTINCT p.customer_id) AS active_customers, count(DISTINCT p.customer_id) / c.customers AS retention,
+       CAST(coalesce(sum(CAST(p.total_amount AS DECIMAL(18,2))), 0) AS DOUBLE) AS revenue
+FROM (SELECT cohort, count(*) AS customers FROM firsts GROUP BY cohort) c
+JOIN (SELECT unnest(generate_series(min(year * 12 + month - 1), max(year * 12 + month - 1))) AS month FROM fact_sales) m ON m.month >= c.cohort
+LEFT JOIN (SELECT * FROM persons JOIN firsts USING (customer_id)) p ON p.cohort = c.cohort AND p.year * 12 + p.month - 1 = m.month
+GROUP BY c.cohort, m.month, c.customers""",
+    """persons AS (SELECT c.customer_id, f.* FROM fact_sales f JOIN dim_customer c USING (customer_key) WHERE c.customer_id <> 'Unknown'),
+firsts AS (SELECT customer_id, min(year * 12 + month - 1) AS cohort FROM persons GROUP BY customer_id)""",
+)
+
+SALES_CUBE_SQL = _with(
+    f"""SELECT source_channel, city, year, month, {MONEY} AS revenue, CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(DISTINCT invoice_id) AS orders, count(DISTINCT customer_key) AS customers
+FROM fact_sales GROUP BY CUBE (source_channel, city, year, month)"""
+)
+
+STOCK_AGEING_SQL = _with(
+    """SELECT log_id, warehouse_id, product_id, batch_id, log_timestamp AS received_at, CAST(q AS BIGINT) AS received_qty,
+       CAST(least(q, received - issued) AS BIGINT) AS remaining_qty, CAST(date_diff('day', CAST(log_timestamp AS DATE), CAST(latest AS DATE)) AS INTEGER) AS age_days
+FROM (SELECT *, sum(greatest(q, 0)) OVER (PARTITION BY warehouse_id, product_id ORDER BY log_timestamp, log_id NULLS LAST ROWS UNBOUNDED PRECEDING) AS received,
+             sum(greatest(-q, 0)) OVER (PARTITION BY warehouse_id, product_id) AS issued, max(log_timestamp) OVER () AS latest
+      FROM (SELECT *, CASE WHEN movement_type = 'OUTWARD' THEN -qty_change ELSE qty_change END AS q FROM silver_wh))
+WHERE q > 0 AND received > issued"""
+)
+
+MATCH_CANCELLATIONS_SQL = _with(
+    """SELECT a.invoice_id, a.product_id, a.quantity, a.order_timestamp, a.is_cancelled,
+       CASE WHEN a.is_cancelled THEN CASE WHEN b.turn IS NULL THEN 'stray' ELSE 'cancels' END
+            WHEN b.turn IS NULL THEN 'stands' ELSE 'undone' END AS status,
+       b.order_timestamp AS matched_at, CASE WHEN b.turn IS NULL AND NOT a.is_cancelled THEN a.total_amount ELSE 0 END AS net_amount
+FROM turns a LEFT JOIN turns b ON a.invoice_id = b.invoice_id AND a.product_id IS NOT DISTINCT FROM b.product_id
+  AND abs(a.quantity) = abs(b.quantity) AND a.turn = b.turn AND a.is_cancelled <> b.is_cancelled""",
+    LAYER_CTES[LAYER_CTES.index("silver_online AS ("):LAYER_CTES.index("silver_pos AS (")]
+    .replace("silver_online AS", "web_lines AS")
+    .replace("PARTITION BY invoice_id,", "PARTITION BY is_cancelled, invoice_id,")
+    + """turns AS (SELECT *, row_number() OVER (PARTITION BY invoice_id, product_id, abs(quantity), is_cancelled
+  ORDER BY order_timestamp, quantity) AS turn FROM web_lines)""",
+)
+
 
 def _figures(report: str, sql: str, keys: str, *measures: str) -> str:
     """A report's statement as one row per figure."""

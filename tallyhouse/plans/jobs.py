@@ -19,7 +19,7 @@ from tallyhouse.operators import analytics as N
 from tallyhouse.operators import audits as A
 from tallyhouse.operators import insight as I
 from tallyhouse.operators import cleanse as C
-from tallyhouse.operators import forecast
+from tallyhouse.operators import clusters, cohorts, forecast
 from tallyhouse.operators import reports as R
 from tallyhouse.operators import scd as S
 from tallyhouse.operators import star as G
@@ -461,6 +461,33 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.demand_forecast(lake.fact_sales, lake.dim_product)
 
 
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every identified customer with a segment by recency, frequency and spend."""
+    lake = _lake(spark, data_dir)
+    return clusters.customer_clusters(lake.fact_sales, lake.dim_customer)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning customers and revenue of each month's new customers, month by month."""
+    lake = _lake(spark, data_dir)
+    return cohorts.customer_cohorts(lake.fact_sales, lake.dim_customer)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales figures at every subtotal level of channel, city, year and month."""
+    return cohorts.sales_cube(_lake(spark, data_dir).fact_sales)
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts still in stock, with what is left of them and their age."""
+    return I.stock_ageing(_lake(spark, data_dir).silver_warehouse)
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web lines with the cancellation that undoes each, and the revenue that remains."""
+    return I.match_cancellations(C.conform_online(_lake(spark, data_dir).silver_rows("web")))
+
+
 # stored tables -------------------------------------------------------------
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
