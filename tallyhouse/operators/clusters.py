@@ -1,14 +1,17 @@
 """Customer segments by recency, frequency and spend, found by k-means.
 
 Customers fall into cells of a fixed grid over the logarithms of the three
-measures.  The number of cells depends on the range of the measures, not on
-the number of customers, so the iterations run over the small table of cells
-and their counts.  Coordinates are whole numbers: their sums do not depend on
-the order of addition, and reruns give the same segments.
+measures, so that equal factors count alike in each.  The number of cells
+depends on the range of the measures, not on the number of customers: the
+iterations run over the small table of cells and their counts, in a fixed order
+and with a fixed seed, and reruns give the same segments.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,7 @@ from tallyhouse.schemas import UNKNOWN_CUSTOMER_KEY
 MEASURES = ("recency_days", "orders", "revenue")
 #: Steps of the grid per unit of the natural logarithm.
 STEPS = 10
-MAX_SEGMENTS = 8
-MAX_ROUNDS = 30
-
-Centre = tuple[float, ...]
+CELL = ["_" + m for m in MEASURES]
 
 
 def customer_measures(fact_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -46,65 +46,36 @@ def customer_measures(fact_sales: DataFrame, dim_customer: DataFrame) -> DataFra
 
 def _place(measure: str) -> Column:
     """Grid coordinate of a measure; negative revenue counts as none."""
-    return F.round(F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0))) * STEPS).cast("long").alias("_" + measure)
-
-
-def _distances(centres: list[Centre], scale: Centre) -> Column:
-    """Squared distance and number of every centre, nearest first."""
-    to = lambda centre: sum(((F.col("_" + m) - c) / s) ** 2 for m, c, s in zip(MEASURES, centre, scale, strict=True))
-    return F.array_sort(F.array(*[F.struct(to(c).alias("distance"), F.lit(i).alias("number")) for i, c in enumerate(centres)]))
-
+    return (F.round(F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0))) * STEPS) / STEPS).alias("_" + measure)
 
-def _settle(cells: DataFrame, centres: list[Centre], scale: Centre) -> list[Centre]:
-    """Move each centre to the mean of its cells until none moves."""
-    for _ in range(MAX_ROUNDS):
-        own = _distances(centres, scale)[0]["number"].alias("number")
-        sums = cells.groupBy(own).agg(F.sum("n").alias("n"), *[F.sum(F.col("_" + m) * F.col("n")).alias(m) for m in MEASURES])
-        moved = list(centres)
-        for row in sums.collect():  # one row per centre
-            moved[row.number] = tuple(row[m] / row.n for m in MEASURES)
-        if moved == centres:
-            break
-        centres = moved
-    return centres
 
+def segment_cells(cells: DataFrame, max_segments: int) -> DataFrame:
+    """Segment of every cell; ``cells`` has the coordinates and ``n``, the number of customers.
 
-def segment_centres(cells: DataFrame, max_segments: int = MAX_SEGMENTS) -> tuple[list[Centre], Centre]:
-    """Centres of the best number of segments, richest first, and the scale of each measure.
-
-    Segments are added one at a time where the most squared distance is left.
-    The number with the best silhouette counts: how much nearer customers are
-    to their own centre than to the next one, on average.
+    Of all numbers of segments up to ``max_segments``, the one with the best
+    silhouette counts: how much nearer customers are to their own segment than
+    to the next one.
     """
-    x = [F.col("_" + m) for m in MEASURES]
-    whole = cells.agg(F.sum("n").alias("n"), *[F.sum(c * F.col("n")) for c in x], *[F.sum(c * c * F.col("n")) for c in x]).first()
-    if not whole.n:
-        return [], (1.0,) * len(x)
-    mean = tuple(v / whole.n for v in whole[1 : 1 + len(x)])
-    scale = tuple(max(v / whole.n - m * m, 0.0) ** 0.5 or 1.0 for v, m in zip(whole[1 + len(x) :], mean, strict=True))
-    centres, best, best_score = [mean], [mean], 0.0
-    while len(centres) < max_segments:
-        left = _distances(centres, scale)[0]["distance"] * F.col("n")
-        far = cells.select(F.struct(left.alias("left"), *x).alias("far")).agg(F.max("far").alias("far")).first().far
-        if not far.left:
-            break
-        centres = _settle(cells, [*centres, tuple(float(v) for v in far[1:])], scale)
-        near = _distances(centres, scale)
-        gain = 1 - F.sqrt(F.try_divide(near[0]["distance"], near[1]["distance"]))
-        # Rounded per cell, so that the sum does not depend on its order.
-        score = cells.agg(F.sum(F.round(F.coalesce(gain, F.lit(0.0)) * 1e6).cast("long") * F.col("n"))).first()[0]
-        if score > best_score:
-            best, best_score = centres, score
-    return sorted(best, key=lambda c: c[::-1], reverse=True), scale
-
-
-def customer_clusters(fact_sales: DataFrame, dim_customer: DataFrame, max_segments: int = MAX_SEGMENTS) -> DataFrame:
+    few = VectorAssembler(inputCols=CELL, outputCol="_at").transform(cells.coalesce(1).sortWithinPartitions(*CELL)).checkpoint(eager=True)
+    quality = ClusteringEvaluator(featuresCol="_at", predictionCol="_cluster", weightCol="n")
+    best, best_score = few.withColumn("_cluster", F.lit(0)), 0.0
+    for k in range(2, min(max_segments, few.count() - 1) + 1):
+        found = KMeans(k=k, seed=1, maxIter=50, featuresCol="_at", predictionCol="_cluster", weightCol="n").fit(few).transform(few)
+        if (score := quality.evaluate(found)) > best_score:
+            best, best_score = found, score
+    spend = F.sum(F.col("_revenue") * F.col("n")) / F.sum("n")
+    order = best.groupBy("_cluster").agg(spend.alias("spend")).orderBy(F.desc("spend"), "_cluster").collect()  # one row per segment
+    number = F.lit(None).cast("int")
+    for place, row in enumerate(order, 1):
+        number = F.when(F.col("_cluster") == row["_cluster"], F.lit(place)).otherwise(number)
+    return best.select(*CELL, number.alias("segment"))
+
+
+def customer_clusters(fact_sales: DataFrame, dim_customer: DataFrame, max_segments: int = 8) -> DataFrame:
     """One row per identified customer with a sale: measures and ``segment``, 1 being the one that spends most.
 
     No rows without sales.
     """
     customers = customer_measures(fact_sales, dim_customer).select("*", *[_place(m) for m in MEASURES]).checkpoint(eager=True)
-    cells = customers.groupBy(*["_" + m for m in MEASURES]).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    centres, scale = segment_centres(cells, max_segments)
-    segment = _distances(centres, scale)[0]["number"] + 1 if centres else F.lit(None).cast("int")
-    return customers.select("customer_id", *MEASURES, segment.alias("segment"))
+    cells = customers.groupBy(*CELL).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    return customers.join(segment_cells(cells, max_segments), CELL).select("customer_id", *MEASURES, "segment")
