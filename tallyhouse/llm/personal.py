@@ -9,6 +9,7 @@ and whoever holds the key can reverse them.
 from __future__ import annotations
 
 import re
+from calendar import month_name
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
@@ -18,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+SHORT_MONTHS = [name[:3] for name in month_name]
+_MONTH = "(?:" + "|".join([*month_name[1:], *SHORT_MONTHS[1:], "Sept"]) + ")"
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), 73049  # up to the end of 2099
 
 
@@ -93,9 +96,23 @@ def _social_security(text: str, key: bytes) -> str | None:
     return permute_characters(text, key, "social security", is_social_security) if is_social_security(text) else None
 
 
+#: Country codes of one and two digits; all others have three.
+SHORT_COUNTRY_CODES = (
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98"
+).split()
+
+
 def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
-    return country + permute_characters(text[len(country) :], key, "phone")
+    """Permute the digits after the country code, however they are grouped."""
+    at = 0
+    if text[0] == "+":
+        digits = "".join(c for c in text if c.isdigit())
+        left = next((n for n in (1, 2) if digits[:n] in SHORT_COUNTRY_CODES), 3)
+        while left:
+            at += 1
+            left -= text[at].isdigit()
+        at += 1
+    return text[:at] + permute_characters(text[at:], key, "phone")
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -106,16 +123,14 @@ def _address(text: str, key: bytes) -> str | None:
     return ".".join(map(str, made.to_bytes(4, "big")))
 
 
-def _date(text: str, key: bytes) -> str | None:
-    mark = next(c for c in text if not c.isdigit())
-    parts = text.split(mark)
-    year_first = len(parts[0]) == 4
-    year, month, day = parts if year_first else reversed(parts)
-    swapped = mark == "/" and not year_first and int(month) > 12  # month before day
-    if swapped:
-        month, day = day, month
+def _other_date(year: int, month: int, day: int, key: bytes) -> date | None:
+    """Permute the dates, those after the 12th of a month and all others among themselves.
+
+    So a pseudonym can be read in the same order of day and month as the date
+    it stands for, and one date has one pseudonym in every notation.
+    """
     try:
-        place = date(int(year), int(month), int(day)).toordinal() - FIRST_DAY
+        place = date(year, month, day).toordinal() - FIRST_DAY
     except ValueError:
         return None
     if not 0 <= place < DAYS:
@@ -123,13 +138,39 @@ def _date(text: str, key: bytes) -> str | None:
     while True:
         place = feistel(place, DAYS, key, "date")
         made = date.fromordinal(FIRST_DAY + place)
-        if not swapped or made.day > 12:  # else it would read as day before month
-            break
+        if (made.day > 12) == (day > 12):
+            return made
+
+
+def _date(text: str, key: bytes) -> str | None:
+    mark = next(c for c in text if not c.isdigit())
+    parts = text.split(mark)
+    year_first = len(parts[0]) == 4
+    year, month, day = map(int, parts if year_first else reversed(parts))
+    swapped = mark == "/" and not year_first and month > 12  # month before day
+    if swapped:
+        month, day = day, month
+    if not (made := _other_date(year, month, day, key)):
+        return None
     month, day = (made.day, made.month) if swapped else (made.month, made.day)
     fields = (f"{made.year}", f"{month:02}", f"{day:02}")
     return mark.join(fields if year_first else reversed(fields))
 
 
+def _written_date(text: str, key: bytes) -> str | None:
+    """A date with the month's English name, full or short, before or after the day."""
+    name, day, year = re.search(r"[A-Za-z]{3,}", text)[0], re.search(r"\d{1,2}", text)[0], text[-4:]
+    month = next(i for i in range(1, 13) if month_name[i].lower().startswith(name[:3].lower()))
+    if not (made := _other_date(int(year), month, int(day), key)):
+        return None
+    names = month_name if name.lower() == month_name[month].lower() and len(name) > 3 else SHORT_MONTHS
+    new = names[made.month].upper() if name.isupper() else names[made.month]
+    ending = {1: "st", 2: "nd", 3: "rd"}.get(made.day % 10 if made.day not in (11, 12, 13) else 0, "th")
+    fields = {name: new, day: f"{made.day}", year: f"{made.year}"}
+    out = re.sub(rf"{name}|(?<!\d)\d{{1,2}}(?!\d)|\d{{4}}$", lambda m: fields[m[0]], text)
+    return re.sub(r"(?<=\d)(?:st|nd|rd|th)\b", ending, out)
+
+
 def _email(text: str, key: bytes) -> str:
     name, _, domain = text.rpartition("@")
     return permute_characters(name, key, f"email {domain.lower()}") + "@" + domain
@@ -162,6 +203,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "social_security": (r"\d{3}-\d{2}-\d{4}", _social_security),
     "address": (r"\d{1,3}(?:\.\d{1,3}){3}", _address),
     "date": (r"\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4}", _date),
+    "written_date": (rf"(?i:\d{{1,2}}(?:st|nd|rd|th)?(?: of)? {_MONTH}\.?,? \d{{4}}|{_MONTH}\.? \d{{1,2}}(?:st|nd|rd|th)?,? \d{{4}})", _written_date),
 }
 
 
@@ -169,7 +211,7 @@ _END = {"date": r"(?:(?=[Tt]\d\d)|(?![\w-]|\.\d))"}  # a time may follow a date
 _FORMATS = [
     (kind, re.compile(rf"(?<![\w.+-])(?:{pattern})" + _END.get(kind, r"(?![\w-]|\.\d)")), pseudonym) for kind, (pattern, pseudonym) in FORMATS.items()
 ]
-_HINT = re.compile(r"\d[\d .()/-]{5}|@")
+_HINT = re.compile(r"\d[\d .()/-]{5}|@|[a-z.,] \d{4}", re.IGNORECASE)
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:

@@ -7,6 +7,7 @@ of its table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,8 +100,13 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.array_distinct("matches.licence").alias("licences"), "matches")
 
 
-def pseudonymous_documents(spark: SparkSession, data_dir: str, key: bytes = b"example key, replace in production") -> DataFrame:
-    """Every document with personal numbers, dates and addresses replaced by linked pseudonyms."""
+def pseudonymous_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with personal numbers, dates and addresses replaced by linked pseudonyms.
+
+    Without a key, a new random one is drawn: values are then linked within
+    this result only, and nobody can reverse them.
+    """
+    key = key or secrets.token_bytes(32)
     made = _table(spark, data_dir, "documents").select("doc_id", personal.pseudonymised(F.col("text"), key).alias("made"))
     return made.select("doc_id", "made.text", F.size("made.spans").alias("n_replaced"), "made.spans")
 

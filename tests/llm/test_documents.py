@@ -75,6 +75,16 @@ def test_boilerplate_goes_from_its_own_site_only(spark):
     assert got[40] == copies[0] and got[55] == "Menu | Home\nother" and got[56] is None and got[57] == ""
 
 
+def test_near_copies_keep_their_lines(spark):
+    """A third of a site are near copies of one page: their text stays, the site's menu goes everywhere."""
+    pages = ["Menu | Home\n" + "\n".join(made_up_texts(6, seed)) for seed in range(30)]
+    base = made_up_texts(12, 99)
+    copies = ["\n".join(["Menu | Home", *[line + (" changed" if i == n % 12 else "") for i, line in enumerate(base)], f"copy {n}"]) for n in range(15)]
+    documents = frame(spark, pages + copies).withColumnRenamed("component", "line_keys").withColumnRenamed("score", "host")
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(documents).collect()}
+    assert all(got[i] == text.removeprefix("Menu | Home\n") for i, text in enumerate(pages + copies))
+
+
 def test_targets_are_those_of_repeated_clamping(spark):
     sizes, weights = {"a": 1000, "b": 10, "c": 200, "d": 0, None: 40}, {"a": 1.0, "b": 5.0, "c": 2.0, "d": 5.0, None: 9.0}
     rows = spark.createDataFrame([(s, n, weights[s]) for s, n in sizes.items()], "source string, source_size long, weight double")

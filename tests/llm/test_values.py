@@ -128,3 +128,52 @@ def test_no_vectors(spark):
     none = table(spark, [None]).limit(0)
     assert vectors.near_duplicates(none).count() == 0
     assert vectors.nearest_vectors(none, F.col("id") % 10 == 0).count() == 0
+
+
+def test_one_value_has_one_pseudonym_in_every_notation():
+    # Made-up values.
+    def made(text):
+        out, spans = personal.pseudonymise(text, KEY)
+        assert len(spans) == 1 and spans[0][1:] == (0, len(out)), text
+        return out
+
+    for year, month, day, name in ((1980, 2, 29, "February"), (1985, 3, 12, "March"), (2001, 9, 3, "September")):
+        y, m, d = made(f"{year}-{month:02}-{day:02}").split("-")
+        assert made(f"{day:02}.{month:02}.{year}") == f"{d}.{m}.{y}"
+        new = personal.month_name[int(m)]
+        assert made(f"{day} {name} {year}") == f"{int(d)} {new} {y}"
+        assert made(f"{name[:3].upper()} {day}, {year}") == f"{new[:3].upper()} {int(d)}, {y}"
+        assert made(f"{name} {day}th, {year}").split(" ")[1].rstrip("stndrh,") == str(int(d))
+    assert made("02/29/1980").split("/") == [made("1980-02-29").split("-")[i] for i in (1, 2, 0)]
+    plain = made("+12015550123")
+    assert plain[:2] == "+1" and {"".join(c for c in made(t) if c.isdigit()) for t in ("+1 201 555 0123", "+1 (201) 555-0123")} == {plain[1:]}
+    assert made("+442079460123")[:3] == "+44" and made("+442079460123")[3:] == made("+44 20 7946 0123")[3:].replace(" ", "")
+    assert personal.pseudonymise("In May 2020 and on 31 June 2020", KEY)[1] == []
+
+
+def test_licences_in_the_wordings_that_projects_use():
+    def found(text):
+        return [name for name, _, _ in licences.match_rules(licences.sentence_identifiers(text))]
+
+    known = licences.SENTENCES
+    bsd = ". ".join(known[k] for k in ("bsd-conditions", "bsd-source", "bsd-binary"))
+    cases = {
+        bsd + ". " + known["bsd-names"].replace("<name>", "the University of Somewhere, its schools"): ["BSD-3-Clause"],
+        bsd + ". THIS SOFTWARE IS PROVIDED": ["BSD-2-Clause"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: (Apache-2.0 OR GPL-2.0-or-later)\nMIT": ["Apache-2.0", "GPL-2.0-or-later"],
+        "SPDX-License-Identifier: unknown\nLicensed under the MIT License": ["MIT"],
+        "Licensed under the GPL v3.0": ["GPL-3.0"],
+        "This work is licensed under CC BY 3.0.": ["CC-BY-3.0"],
+        "Released under a Creative Commons Attribution-ShareAlike 2.5 Generic License": ["CC-BY-SA-2.5"],
+        "This project uses the MIT License.": ["MIT"],
+        known["mit-grant"].replace(" ", "\n" + " " * 40): ["MIT"],
+        "Neither the name of " + "word " * 5000: [],
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published"
+        " by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": ["AGPL-3.0-or-later"],
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published"
+        " by the Free Software Foundation.": ["GPL-2.0-only"],
+        "The MIT people met under the bridge.": [],
+    }
+    for text, want in cases.items():
+        assert found(text) == want, text[:80]
