@@ -23,6 +23,7 @@ from tallyhouse.llm.common import comparison_groups, connected_components, star_
 
 SEED = 42
 GROUP_ROWS = 1024
+TASK_GROUPS = 16  # many rows are alone in their bucket and drop out, so a task gets fewer
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -135,9 +136,12 @@ def simhash_components(
         a, b = star_edges(group["first_id"].to_numpy(), *pairs)
         return pd.DataFrame({"a": a, "b": b})
 
-    groups = comparison_groups(buckets, ["blocks", "bucket"], F.col("first_id"), GROUP_ROWS, known.count() * len(masks))
+    rows = known.count() * len(masks)
+    groups = comparison_groups(buckets, ["blocks", "bucket"], F.col("first_id"), GROUP_ROWS, rows)
     links = (
         groups.select("bundle", "part_a", "part_b", "first_id", "fingerprint")
+        # Groups are few bytes but much work, so the number of tasks follows the rows, not the bytes.
+        .repartition(max(1, -(-rows // (TASK_GROUPS * GROUP_ROWS))), "bundle", "part_a", "part_b")
         .groupBy("bundle", "part_a", "part_b")
         .applyInPandas(edges, "a long, b long")
     )
@@ -158,8 +162,8 @@ def drop_near_duplicates(
     """
     found = simhash_components(documents, shingle_words, radius, id_column, text_column)
     surplus = found.where("id <> component").select(F.col("id").alias("surplus_id")).distinct()
-    rest = documents.join(surplus, documents[id_column] == F.col("surplus_id"), "left_anti")
+    rest = documents.join(surplus, documents[id_column] == surplus["surplus_id"], "left_anti")
     twice = found.groupBy("id").count().where("count > 1 and id is not null").select(F.col("id").alias("twice_id"))
-    once = rest.join(twice, rest[id_column] == F.col("twice_id"), "left_anti")
-    again = rest.join(twice, rest[id_column] == F.col("twice_id"), "left_semi").dropDuplicates([id_column])
+    once = rest.join(twice, rest[id_column] == twice["twice_id"], "left_anti")
+    again = rest.join(twice, rest[id_column] == twice["twice_id"], "left_semi").dropDuplicates([id_column])
     return once.unionByName(again)

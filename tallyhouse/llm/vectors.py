@@ -17,6 +17,9 @@ from tallyhouse.llm.forest import Tree, grow, small_leaves, usable_vectors
 COMPARED_ROWS = 2048
 MEASURED_ROWS = 2048  # about so many vectors are compared with all others to measure the links found
 
+#: Tables too small for this many full shards are dealt into up to so many smaller ones, to be searched side by side.
+FEWEST_SHARDS, SMALLEST_SHARD = 8, 1024
+
 
 def _units(vectors: pd.Series) -> np.ndarray:
     rows = np.stack(vectors.to_numpy())
@@ -215,9 +218,10 @@ def nearest_vectors(
     Vectors that are null, empty, zero or hold a null or non-finite component take
     no part.  Rows that share the query's id are not its neighbours.
     """
-    spark = table.sparkSession
     vectors = stored(usable_vectors(table, id_column, vector_column), "searched-vectors")
-    shards = max(math.ceil(vectors.count() / shard_rows), spark.sparkContext.defaultParallelism)
+    total = vectors.count()
+    # By the number of rows alone, so that a table gives the same neighbours on every cluster.
+    shards = max(1, math.ceil(total / shard_rows), min(FEWEST_SHARDS, total // SMALLEST_SHARD))
     rows = vectors.select(F.pmod(F.hash("id"), F.lit(shards)).alias("shard"), F.lit(False).alias("query"), "id", "vector")
     queries = vectors.where(is_query).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("query"), "id", "vector")
 

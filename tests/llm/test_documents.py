@@ -63,6 +63,8 @@ def test_simhash_components_equal_brute_force(spark):
     assert all(r.fingerprint % 2**64 == prints[i] for i, r in got.items())
     kept = simhash.drop_near_duplicates(frame(spark, [*texts, texts[0]], ids=[*range(len(texts)), 0]))
     assert kept.columns == [c.split()[0] for c in DOCUMENTS.split(", ")]
+    clashing = frame(spark, texts[:3] * 2).withColumnsRenamed({"component": "surplus_id", "score": "twice_id"})
+    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(clashing).collect()) == [0, 1, 2]
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, r in got.items() if r.component == i)
 
 
