@@ -20,7 +20,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     scored = quality.quality_scores(docs, labels, may_learn=F.lit(True))
     rejected = scored.where(~F.col("good")).select(F.col("id").alias("rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
