@@ -16,6 +16,7 @@ from tallyhouse.functions import parse_timestamp
 from tallyhouse.operators.bronze import add_date_parts
 from tallyhouse.plans.pipeline import LakePaths
 from tallyhouse.schemas import DATE_PARTS, DELIVERY_TIME_FORMATS, SILVER_DDL
+from tallyhouse.session import plan_by_size
 from tallyhouse.sources.keyed import KeyDates
 from tallyhouse.sources.tables import has_data, read_partitions, upsert
 from tallyhouse.streaming.gold import change_log_schema
@@ -71,6 +72,7 @@ def start_order_stream(
     changes = reader.parquet(paths.changes()).where(F.col("feed").isin("web", "shipments"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        plan_by_size(batch)
         named = batch.select("invoice_id", "feed", *DATE_PARTS).checkpoint(eager=True)
         if has_data(spark, paths.silver("web")):
             # Sales are stored by their own date, so only this stream keeps their dates by invoice.

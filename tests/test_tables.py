@@ -12,7 +12,7 @@ from tallyhouse.plans.pipeline import LakePaths, build_gold_full
 from tallyhouse.sources import tables as T
 from tallyhouse.streaming import gold
 from tallyhouse.streaming.gold import refresh_gold
-from tallyhouse.streaming.ingest import IngestPaths, process_landing_batch, upsert_silver
+from tallyhouse.streaming.ingest import IngestPaths, process_landing_batch, run_until_done, start_ingest, upsert_silver
 from tallyhouse.operators.bronze import to_bronze
 
 from .feeds import make_feed, pos, ship, wh
@@ -240,3 +240,15 @@ def test_new_csv_lines_after_markers(spark):
     )
     rows = read_new_csv_lines(spark, os.path.join(folder, "pos"), "pos", offsets).orderBy("line_no").collect()
     assert [(r.line_no, r.BillNo) for r in rows] == [(4, "POS-4"), (5, "POS-5")]
+
+
+def test_work_on_a_micro_batch_is_planned_by_its_size(spark, tmp_path):
+    lines = make_feed(spark, "pos", [{"BillNo": "B1", "Qty": "1", "Rate": "2", "BillDate": "2024-01-01"}])
+    lines.write.parquet(str(tmp_path / "landing"))
+    paths, adaptive = IngestPaths(*(str(tmp_path / layer) for layer in ("bronze", "rejects", "silver"))), []
+
+    def note(new, batch_id):
+        adaptive.append(new.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    run_until_done(start_ingest(spark, str(tmp_path / "landing"), "pos", paths, str(tmp_path / "checkpoint"), once=True, on_silver=note))
+    assert adaptive == ["true"]
