@@ -147,6 +147,20 @@ def test_language_model_scores_depend_on_word_order(spark):
     assert got[0].score > got[1].score + 2
 
 
+def test_language_model_averages_the_sampled_sweeps(spark, monkeypatch):
+    texts = frame(spark, [*["ban bert ban bert fon", "bert ban fon"] * 3, *made_up_texts(20)]).coalesce(1)
+
+    def scores(burn_in, samples):
+        monkeypatch.setattr(pitman_yor, "PAIR_BURN_IN", burn_in)
+        monkeypatch.setattr(pitman_yor, "PAIR_SAMPLES", samples)
+        return np.array([r.score for r in pitman_yor.text_scores(texts, F.lit(True)).orderBy("id").collect()])
+
+    first, second, both = scores(1, 1), scores(2, 1), scores(1, 2)
+    apart = np.abs(first - second) > 0.1
+    assert apart.any()
+    assert (np.minimum(first, second)[apart] < both[apart]).all() and (both[apart] < np.maximum(first, second)[apart]).all()
+
+
 def test_language_model_probabilities_of_all_texts_add_up_to_one(spark):
     every = [" ".join(words) for n in range(7) for words in product("abc", repeat=n)]
     learnt = ["a b", "a b c", "c", "b", "a b a", ""] * 20
