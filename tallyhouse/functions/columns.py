@@ -18,6 +18,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: The usual event time; a cast reads it several times faster than a format pattern does.
+PLAIN_TIME, PLAIN_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
+
 def parse_timestamp(c: Column | str, formats: Iterable[str] = EVENT_TIME_FORMATS, trim: bool = True) -> Column:
     """Parse text with the first format that matches it wholly; NULL if none does.
 
@@ -26,8 +30,11 @@ def parse_timestamp(c: Column | str, formats: Iterable[str] = EVENT_TIME_FORMATS
     (the session zone is pinned to UTC, so the conversion is exact).
     """
     text = F.trim(_col(c)) if trim else _col(c)
-    attempts = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*attempts).cast("timestamp_ntz")
+    formats = list(formats)
+    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]).cast("timestamp_ntz")
+    if formats[0] != PLAIN_FORMAT:
+        return parsed
+    return F.when(text.rlike(PLAIN_TIME), text.try_cast("timestamp_ntz")).otherwise(parsed)
 
 
 def parse_event_time(c: Column | str) -> Column:

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import parse_event_time
 from tallyhouse.operators import reports as R
 from tallyhouse.operators.bronze import split_event_time
 from tallyhouse.plans.layers import Lakehouse
@@ -35,6 +36,14 @@ def test_event_time_formats_and_rejects(spark):
     assert sorted(r.line_no for r in split.rejects.collect()) == [4, 5, 6]
 
 
+def test_plain_times_are_read_without_a_format_pattern(spark):
+    texts = ["2026-02-13 10:11:12", "2026-02-30 10:11:12", "2026-02-13 24:00:00", "2026-02-13 10:11:12\n", "2026-2-13 10:11:12", "2026-02-13T10:11:12"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_event_time("t").alias("t"))
+    assert [r.t for r in times.collect()] == [datetime(2026, 2, 13, 10, 11, 12), None, None, None, None, None]
+    plan = times._jdf.queryExecution().optimizedPlan().toString()
+    assert "try_cast" in plan and plan.index("try_cast") < plan.index("gettimestamp")
+
+
 def test_repeated_delivery_counts_once(spark):
     row = web("1", "A", "1", "2025-01-01 10:00:00", "1.00", "7")
     feed = make_feed(spark, "web", [row, row])  # same landing file and line number
