@@ -89,10 +89,11 @@ def read_feed_csv(spark: SparkSession, path: str, feed: Feed | str) -> DataFrame
 def landing_lines(feed_df: DataFrame) -> DataFrame:
     """One row per distinct landing line.
 
-    Copies of a line are verbatim, so a hash ``distinct`` removes them with a
-    map-side partial aggregate before the shuffle.
+    Copies of a line are verbatim.  They are few, so lines are dealt by file and
+    number first: removing copies where a file is read would keep all of its
+    lines in the memory of one task.
     """
-    return feed_df.distinct()
+    return feed_df.repartition("landing_file", "line_no").distinct()
 
 
 def latest_markers(offsets: DataFrame) -> DataFrame:

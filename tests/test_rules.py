@@ -51,6 +51,12 @@ def test_repeated_delivery_counts_once(spark):
     assert split_event_time(feed, "web").rows.count() == 1
 
 
+def test_copies_are_removed_after_lines_are_dealt_out(spark):
+    feed = make_feed(spark, "web", [web("1", "A", "1", "2025-01-01 10:00:00", "1.00", "7")])
+    plan = split_event_time(feed, "web").rows._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_online_cancellation_and_filters(spark):
     lk = lake(
         spark,
