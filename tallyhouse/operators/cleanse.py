@@ -88,8 +88,12 @@ def _sales_shape(df: DataFrame) -> DataFrame:
 
 
 def dedup_sales(df: DataFrame) -> DataFrame:
-    """One row per sale key; the survivor is the smallest by the other columns."""
-    return dedup_smallest(df, SALES_KEY)
+    """One row per sale key; the survivor is the smallest by the other columns.
+
+    Rows are dealt by order rather than by line: lines of an order have much in
+    common, so they take less room side by side, here and in the stored table.
+    """
+    return dedup_smallest(df.repartition("invoice_id", "order_timestamp"), SALES_KEY)
 
 
 def clean_online(bronze: DataFrame, use_feed_city: bool = False) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyhouse.functions import surrogate_key, timestamp_text
 from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.sequence import (
     DEFAULT_BUCKET,
+    asof_join,
     interval_join,
     next_values,
     previous_values,
@@ -175,3 +176,20 @@ def point_in_time_keys(
     matched = interval_join(known, versions, "customer_id", time_col, "_vf", "_vt", ["_ck"], bucket_unit)
     keyed = matched.withColumnRenamed("_ck", "customer_key")
     return keyed.unionByName(anonymous.withColumn("customer_key", F.lit(UNKNOWN_CUSTOMER_KEY).cast("long")))
+
+
+def order_customer_keys(orders: DataFrame, dim: DataFrame, bucket_unit: str = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``customer_key`` to orders, under the rules of :func:`point_in_time_keys`.
+
+    For frames of few, narrow rows, such as one per invoice: these are sorted
+    together with the versions by customer and time bucket, which takes fewer
+    shuffles than the interval join that spares wide rows a sort.
+    """
+    anonymous = F.col("customer_id").isNull() | (F.col("customer_id") == UNKNOWN)
+    versions = dim.filter(F.col("customer_id") != UNKNOWN).select(
+        "customer_id", "valid_from", F.col("valid_to").alias("_vt"), F.col("customer_key").alias("_ck")
+    )
+    found = asof_join(orders.filter(~anonymous), versions, "customer_id", "order_timestamp", "valid_from", ["_vt", "_ck"], bucket_unit)
+    valid = F.col("_vt").isNull() | (F.col("order_timestamp") < F.col("_vt"))
+    known = found.select(*orders.columns, F.when(valid, F.col("_ck")).alias("customer_key"))
+    return known.unionByName(orders.filter(anonymous).withColumn("customer_key", F.lit(UNKNOWN_CUSTOMER_KEY).cast("long")))

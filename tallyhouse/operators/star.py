@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import date_key, parse_timestamp, strip_cancel_prefix, surrogate_key, timestamp_text
-from tallyhouse.operators.dedup import dedup_smallest, keep_first
-from tallyhouse.operators.scd import point_in_time_keys
+from tallyhouse.operators.dedup import dedup_smallest, keep_first, survivor_order
+from tallyhouse.operators.scd import order_customer_keys
 from tallyhouse.schemas import (
     DELIVERY_TIME_FORMATS,
     DIM_DATE_COLUMNS,
@@ -23,6 +25,9 @@ from tallyhouse.schemas import (
 # Which system's description wins for a product, best first.
 SOURCE_PRIORITY = ("WMS", "POS", "ERP")
 
+# So many first characters of invoice, product and quantity help to deal out sales; a day of sales without a time would be one task otherwise.
+KEY_START = 6
+
 
 def product_candidates(online: DataFrame, pos: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Distinct (product_id, product_description, source_system) across the three systems."""
@@ -134,7 +139,12 @@ def build_fact_sales(
     city of the invoice, then ``Unknown``.
     """
     sales = sales_union(online, pos).withColumn("invoice_id", strip_cancel_prefix("invoice_id"))
-    keyed = point_in_time_keys(sales, dim_customer)
+    # Customer and shipment are the same for all lines of an order, so they are looked up once per order.
+    order = ["invoice_id", "customer_id", "order_timestamp"]
+    ship_city = shipments.select("invoice_id", F.col("city").alias("_ship_city"))
+    orders = order_customer_keys(sales.select(*order).distinct(), dim_customer).join(ship_city, on="invoice_id", how="left")
+    same_order = reduce(and_, [F.col(f"s.{c}").eqNullSafe(F.col(f"o.{c}")) for c in order])
+    keyed = sales.alias("s").join(orders.alias("o"), same_order, "left").select("s.*", "customer_key", "_ship_city")
     if unmatched == "unknown":
         keyed = keyed.withColumn("customer_key", F.coalesce("customer_key", F.lit(UNKNOWN_CUSTOMER_KEY).cast("long")))
     elif unmatched == "drop":
@@ -142,30 +152,19 @@ def build_fact_sales(
     else:
         raise ValueError("unmatched must be 'drop' or 'unknown'")
     products = dim_product.select("product_id", "product_key")
-    with_product = keyed.join(products, on="product_id", how="inner")
-    ship_city = shipments.select("invoice_id", F.col("city").alias("_ship_city"))
     needs_city = F.col("city").isNull() | (F.col("city") == UNKNOWN)
-    facts = with_product.join(ship_city, on="invoice_id", how="left").withColumn(
+    facts = keyed.join(products, on="product_id", how="inner").withColumn(
         "city", F.when(needs_city, F.coalesce("_ship_city", F.lit(UNKNOWN))).otherwise(F.col("city"))
     )
-    out = facts.select(
-        sales_key(F.col("invoice_id"), key_separator).alias("sales_key"),
-        "invoice_id",
-        "customer_key",
-        "product_key",
-        date_key("order_timestamp").alias("date_key"),
-        "quantity",
-        "unit_price",
-        "cost_price",
-        "total_amount",
-        "source_channel",
-        "is_cancelled",
-        "city",
-        "year",
-        "month",
-        "day",
-    )
-    return dedup_smallest(out, ["sales_key"]).select(*FACT_SALES_COLUMNS)
+    # Sales of one key agree in their second and in how invoice, product and quantity begin.  Dealt by
+    # these, the lines of an order stay together, and the key itself is made only where they arrive.
+    parts = [F.col("invoice_id"), F.lit(key_separator), F.col("product_id"), F.lit(key_separator), F.col("quantity").cast("string")]
+    near = {"_second": F.date_trunc("second", F.col("order_timestamp")), "_begins": F.substring(F.concat(*parts), 1, KEY_START)}
+    carried = [c for c in FACT_SALES_COLUMNS if c not in ("sales_key", "date_key")]
+    dealt = facts.select(*carried, "product_id", "order_timestamp", *[c.alias(name) for name, c in near.items()]).repartition(*near)
+    keys = {"sales_key": sales_key(F.col("invoice_id"), key_separator), "date_key": date_key("order_timestamp")}
+    out = dealt.withColumns(keys).select(*FACT_SALES_COLUMNS, *near)
+    return keep_first(out, [*near, "sales_key"], survivor_order(out.drop(*near), ["sales_key"])).select(*FACT_SALES_COLUMNS)
 
 
 def build_fact_inventory(warehouse: DataFrame, dim_product: DataFrame) -> DataFrame:

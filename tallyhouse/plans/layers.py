@@ -67,7 +67,7 @@ class Lakehouse:
         if self._stage_root is None:
             self._stage_root = scratch_dir(self.spark, "layers")
         path = os.path.join(self._stage_root, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     # landing -------------------------------------------------------------

@@ -57,6 +57,14 @@ def test_copies_are_removed_after_lines_are_dealt_out(spark):
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
 
 
+def test_sales_are_keyed_after_their_last_shuffle(spark):
+    lk = lake(spark, web=[web("1", p, "1", "2025-01-01 10:00:00", "1.00", "7") for p in ("A", "B", "A")])
+    plan = lk.fact_sales_plan()
+    assert sorted((r.invoice_id, r.quantity) for r in plan.collect()) == [("1", 1), ("1", 1)]
+    text = plan._jdf.queryExecution().sparkPlan().toString()
+    assert "md5" in text and "md5" not in text[text.index("Repartition" if "Repartition" in text else "Exchange"):]
+
+
 def test_online_cancellation_and_filters(spark):
     lk = lake(
         spark,
