@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -45,6 +46,27 @@ def test_token_files_give_back_every_document_and_any_range(spark, tmp_path):
         assert [x for r in pieces for x in r.tokens] == flat[first:stop]
 
 
+def test_words_are_encoded_as_the_tokenizer_does_and_a_bounded_number_at_once(monkeypatch):
+    file = tokenizer_file("word_bpe_49k.json")
+    own, encoder, sizes = Tokenizer.from_buffer(file), grammar.WordEncoder(file), []
+
+    class Watched:
+        model = encoder.tokenizer.model
+
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return own.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Watched())
+    # Made-up words: plain ones, suffixes, Latin-1 letters and signs, marks to compose, special tokens.
+    odd = ["Don't", "'re'S''t", "ÀÉß÷×ÿµªº", "h\u0331H\u0331", "a<|ENDOFTEXT|>b", "<|endoftext|>", "x\u00a0y", "3.14,--", "\x01\x7f", "Ａ１", "ΑΣ", "İI"]
+    text = " ".join(odd + [f"Ω{i}é" for i in range(20_000)] + [f"É{i}'ll," for i in range(500)])
+    ids, counts = encoder.encode(pa.array([text, None, "'S"]))
+    want = [own.encode(t, add_special_tokens=False).ids for t in (text, "", "'S")]
+    assert ids.tolist() == sum(want, []) and counts.tolist() == [len(x) for x in want]
+    assert max(sizes) <= 10_000
+
+
 def test_an_empty_table_gives_token_files_without_documents(spark, tmp_path):
     grammar.write_tokens(frame(spark, []), str(tmp_path / "files"), tokenizer_file("word_bpe_49k.json"), 1)
     assert grammar.read_tokens(spark, str(tmp_path / "files")).count() == 0
