@@ -15,12 +15,13 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import bronze as B
 from tallyhouse.operators import cleanse as C
 from tallyhouse.operators import scd as S
 from tallyhouse.operators import star as G
-from tallyhouse.schemas import FEEDS, POS, SHIPMENTS, WAREHOUSE, WEB
+from tallyhouse.schemas import FEEDS, POS, SHIPMENTS, UNKNOWN, WAREHOUSE, WEB
 from tallyhouse.session import ensure_utc, scratch_dir
 from tallyhouse.sources.feeds import read_feed_table
 
@@ -116,6 +117,9 @@ class Lakehouse:
 
     @cached_property
     def silver_online(self) -> DataFrame:
+        if "silver_online_feed_city" in self.__dict__:
+            # The city decides last which line of a sale survives, so both tables keep the same lines.
+            return self.silver_online_feed_city.withColumn("city", F.lit(UNKNOWN))
         return self._stage("silver_online", self.silver_plan(WEB.name))
 
     @cached_property

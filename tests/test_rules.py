@@ -227,3 +227,22 @@ def test_stock_status_signed_and_unsigned(spark):
     signed = R.inventory_status(lk.fact_inventory, lk.dim_product, signed_movements=True).collect()
     assert [r.current_stock for r in plain] == [14]
     assert [r.current_stock for r in signed] == [6]
+
+
+def stored_layers(monkeypatch):
+    """Names of the layers that are written from now on."""
+    names, stage = [], Lakehouse._stage
+    monkeypatch.setattr(Lakehouse, "_stage", lambda self, name, df: names.append(name) or stage(self, name, df))
+    return names
+
+
+def test_web_sales_are_cleaned_once_for_both_kinds_of_city(spark, monkeypatch):
+    when = "2026-02-13 10:11:12"
+    lines = [web("1", "A", "1", when, price, "7", city=city) for price, city in (("2.00", "Aford"), ("1.00", "Zell"), ("1.00", None), ("1.00", " Byton "))]
+    lines += [web("C1", "A", "1", when, "1.00", "7", city="Aford"), web("2", "A", "3", when, "1.00", "7")]
+    alone, both = lake(spark, web=lines).silver_online.collect(), lake(spark, web=lines)
+    names = stored_layers(monkeypatch)
+    assert {r.city for r in both.silver_online_feed_city.collect()} == {"Byton", "Port Alder"}
+    assert sorted(both.silver_online.collect()) == sorted(alone)
+    assert both.silver_online.columns == lake(spark, web=lines).silver_plan("web").columns
+    assert names == ["silver_online_feed_city"]
