@@ -493,7 +493,7 @@ def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rows and bytes per date partition of the stored sales fact."""
     path = os.path.join(scratch_dir(spark, "file-inventory"), "fact_sales")
-    T.write_partitioned(_lake(spark, data_dir).fact_sales, path, DATE_PARTS, mode="overwrite")
+    T.write_partitioned(_lake(spark, data_dir).fact_sales_plan(), path, DATE_PARTS, mode="overwrite")
     return T.file_inventory(spark, path)
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import parse_event_time
 from tallyhouse.operators import reports as R
 from tallyhouse.operators.bronze import split_event_time
+from tallyhouse.plans import jobs
 from tallyhouse.plans.layers import Lakehouse
 from tallyhouse.schemas import UNKNOWN_CUSTOMER_KEY
 
+from .conftest import table_dir
 from .feeds import empty_feeds, make_feed, pos, ship, web, wh
 
 
@@ -246,3 +248,9 @@ def test_web_sales_are_cleaned_once_for_both_kinds_of_city(spark, monkeypatch):
     assert sorted(both.silver_online.collect()) == sorted(alone)
     assert both.silver_online.columns == lake(spark, web=lines).silver_plan("web").columns
     assert names == ["silver_online_feed_city"]
+
+
+def test_a_sales_fact_that_is_read_once_is_not_stored_first(spark, monkeypatch):
+    names = stored_layers(monkeypatch)
+    assert jobs.file_inventory(spark, table_dir("sf0.001")).agg(F.sum("rows")).first()[0] > 0
+    assert "dim_customer" in names and "fact_sales" not in names
