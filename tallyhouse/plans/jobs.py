@@ -223,7 +223,7 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def gross_margin_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue minus cost per product description and month."""
     lake = _lake(spark, data_dir)
-    return R.gross_margin(lake.fact_sales, lake.dim_product)
+    return R.gross_margin(lake.fact_sales_plan(), lake.dim_product)
 
 
 def basket_size_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

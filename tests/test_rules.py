@@ -253,4 +253,5 @@ def test_web_sales_are_cleaned_once_for_both_kinds_of_city(spark, monkeypatch):
 def test_a_sales_fact_that_is_read_once_is_not_stored_first(spark, monkeypatch):
     names = stored_layers(monkeypatch)
     assert jobs.file_inventory(spark, table_dir("sf0.001")).agg(F.sum("rows")).first()[0] > 0
+    jobs.gross_margin_by_product(spark, table_dir("sf0.001"))
     assert "dim_customer" in names and "fact_sales" not in names
